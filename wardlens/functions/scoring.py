@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ SCORE_FLOOR = 0.02
 SCORE_CAP = 0.95
 
 
+def _dec(x: float) -> Column:
+    return F.lit(Decimal(str(x)))
+
+
 def logistic_score(
     intercept: float = LOGIT_INTERCEPT,
     slopes: dict[str, float] | None = None,
@@ -32,16 +38,18 @@ def logistic_score(
     z is the intercept plus slope × value for each numeric input and the term's weight when a
     text column equals one of its values exactly. A null numeric input gives a null score; a null
     or unknown text adds nothing. Values outside their usual range are used as they are.
+
+    z is summed in exact decimals, so a z of exactly 0 gives a score of exactly 0.5.
     """
     slopes = LOGIT_SLOPES if slopes is None else slopes
     terms = LOGIT_TERMS if terms is None else terms
-    z = F.lit(float(intercept))
+    z = _dec(intercept)
     for name, slope in slopes.items():
-        z = z + F.lit(float(slope)) * F.col(name)
+        z = z + _dec(slope) * F.col(name).cast("decimal(20,0)")
     for name, values, weight in terms:
         hit = F.col(name).isin(*values)
-        z = z + F.when(hit, F.lit(float(weight))).otherwise(F.lit(0.0))
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+        z = z + F.when(hit, _dec(weight)).otherwise(_dec(0))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z.cast("double")))
     return F.when(z.isNotNull(), F.least(F.greatest(p, F.lit(lo)), F.lit(hi)))
 
 

@@ -63,7 +63,11 @@ def ranked_rates(df: DataFrame, by: str = "department", label: str = LABEL) -> D
     Ranks compare unrounded ratios exactly; equal ratios share a rank and leave a gap, and
     groups whose labels are all null rank last.
     """
-    agg = df.groupBy(by).agg(*_count_and_positives(label))
+    return ranked_rates_from_counts(df.groupBy(by).agg(*_count_and_positives(label)), by)
+
+
+def ranked_rates_from_counts(agg: DataFrame, by: str = "department") -> DataFrame:
+    """``ranked_rates`` from per-group ``total_encounters`` and ``readmissions`` counts."""
     out = _ranked(agg, None)
     return out.select(by, "total_encounters", "readmissions", "readmit_rate_pct", "risk_rank").orderBy(
         F.col("readmit_rate_pct").desc_nulls_last(), F.col("risk_rank"), F.col(by).asc_nulls_first()
@@ -125,16 +129,9 @@ def _trend(agg: DataFrame, partition: list[str], n: int) -> DataFrame:
     )
 
 
-def monthly_trend(
-    df: DataFrame, date: str = "admit_date", n: int = 3, label: str = LABEL
-) -> DataFrame:
-    """Monthly rows, positives and rate, with the mean rate of each month and the n-1 before it.
-
-    The trailing mean is over rows of the result (months without encounters are not filled),
-    skips months with a null rate, and is rounded once, exactly. A null date is its own month,
-    sorted first.
-    """
-    agg = (
+def monthly_counts(df: DataFrame, date: str = "admit_date", label: str = LABEL) -> DataFrame:
+    """Rows and positives per ``yyyy-MM`` month of ``date``."""
+    return (
         df.select(month_label(date).alias("admit_month"), F.col(label))
         .groupBy("admit_month")
         .agg(
@@ -142,12 +139,28 @@ def monthly_trend(
             F.sum(F.col(label)).cast("bigint").alias("readmissions"),
         )
     )
+
+
+def trend_from_counts(agg: DataFrame, n: int = 3) -> DataFrame:
+    """``monthly_trend`` from per-month ``encounters`` and ``readmissions`` counts."""
     out = _trend(agg, [], n)
     return out.select(
         "admit_month", "encounters", "readmissions", "readmit_rate_pct", "rolling_3mo_avg_rate"
     ).orderBy(F.col("admit_month").asc_nulls_first())
 
 
+def monthly_trend(
+    df: DataFrame, date: str = "admit_date", n: int = 3, label: str = LABEL
+) -> DataFrame:
+    """Monthly rows, positives and rate, with the mean rate of each month and the n-1 before it.
+
+    The trailing mean is over rows of the result (months without encounters are not filled),
+    skips months with a null rate, and is rounded once, exactly. A null date is its own month,
+    sorted first.
+    """
+    return trend_from_counts(monthly_counts(df, date, label), n)
+
+
 def department_monthly_trend(
     df: DataFrame, by: str = "department", date: str = "admit_date", n: int = 3, label: str = LABEL
 ) -> DataFrame:
