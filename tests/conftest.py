@@ -1,13 +1,10 @@
 import os
-import sys
 from pathlib import Path
 
 import duckdb
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
-
-from wardlens.session import build_session  # noqa: E402
+from wardlens.session import build_session
 
 TABLES = ["encounters", "pending_encounters", "encounter_csv"]
 
@@ -35,7 +32,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return str(data_root().parent / "odd") if not (data_root() / "odd").exists() else str(data_root() / "odd")
+    return str(data_root() / "odd")
 
 
 def duck_for(folder: str):

@@ -216,6 +216,21 @@ def test_inject_nulls_exact_counts(spark):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_inject_nulls_hot_copy_straddles_quota(spark):
+    # One encounter repeated 1000 times ties on the hash, so each quota falls inside the tie.
+    hot = encounters(spark, [{"bmi": Decimal("31.5"), "satisfaction_score": Decimal("6.5")}] * 1000)
+    hot = hot.withColumn("encounter_id", F.lit(1))
+    others = encounters(spark, [{"bmi": Decimal("22.0"), "satisfaction_score": None, "age": 40}] * 3)
+    df = hot.unionByName(others.withColumn("encounter_id", F.col("encounter_id") + 1))
+    n = df.count()
+    out = sampling.inject_nulls(df.repartition(7))
+    nulls = out.agg(F.count_if(F.col("bmi").isNull()), F.count_if(F.col("satisfaction_score").isNull())).first()
+    assert nulls[0] == int(Fraction("0.015") * n)
+    assert nulls[1] == 3 + int(Fraction("0.02") * n)
+    assert out.count() == n
+    assert out.groupBy("encounter_id").count().orderBy("encounter_id").collect()[0][1] == 1000
+
+
 def test_roc_auc_and_class_report_examples(spark):
     df = spark.createDataFrame([(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)], "score double, readmitted_30d int")
     assert metrics.roc_auc(df, "score").first()["roc_auc"] == 0.875
