@@ -303,6 +303,17 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, path, ENCOUNTER_SCHEMA)
 
 
+def csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters written as CSV and loaded the way the analysis loads a file: column types
+    inferred from the values (whole numbers as int, decimals as double), the two dates parsed.
+
+    Inference reads the folder once more before the load; ``csv_typed`` with the declared schema
+    avoids that pass and is the load to use for large deliveries.
+    """
+    path = files.write_csv(read_encounters(spark, data_dir), scratch_path(spark, "csv_inferred"))
+    return files.read_csv_inferred(spark, path, ["admit_date", "discharge_date"])
+
+
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_encounters(spark, data_dir)
     location = scratch_path(spark, "warehouse")
