@@ -144,7 +144,7 @@ def readmission_risk_run(
     tested = test_scores(run).persist()
     metrics = evaluation(tested)
     report = class_report(tested)
-    scored = run.model.score(run.features, "predicted_readmit_risk")
+    scored = run.model.score(run.features, "predicted_readmit_risk", rows=run.features.count())
     scored = add_risk_tier(scored, "predicted_readmit_risk")
     scored_path = f"{out_dir.rstrip('/')}/scored"
     write_csv(scored, scored_path)
@@ -176,7 +176,7 @@ def score_pending(
             ),
         }
     ).drop("bmi_median", "satisfaction_median")
-    scored = run.model.score(filled, "predicted_readmit_risk")
+    scored = run.model.score(filled, "predicted_readmit_risk", rows=pending.count())
     return add_risk_tier(scored, "predicted_readmit_risk")
 
 
