@@ -45,12 +45,18 @@ def logistic_score(
     terms = LOGIT_TERMS if terms is None else terms
     z = _dec(intercept)
     for name, slope in slopes.items():
-        z = z + _dec(slope) * F.col(name).cast("decimal(20,0)")
+        # Whole-number inputs: ten digits hold any int, and keep the exact sum within the
+        # precision Spark computes on longs.
+        z = z + _dec(slope) * F.col(name).cast("decimal(10,0)")
     for name, values, weight in terms:
         hit = F.col(name).isin(*values)
         z = z + F.when(hit, _dec(weight)).otherwise(_dec(0))
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z.cast("double")))
-    return F.when(z.isNotNull(), F.least(F.greatest(p, F.lit(lo)), F.lit(hi)))
+    present = None
+    for name in slopes:
+        present = F.col(name).isNotNull() if present is None else present & F.col(name).isNotNull()
+    clamped = F.least(F.greatest(p, F.lit(lo)), F.lit(hi))
+    return clamped if present is None else F.when(present, clamped)
 
 
 def risk_tier(score: str | Column) -> Column:

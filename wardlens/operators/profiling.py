@@ -175,13 +175,13 @@ def value_counts(df: DataFrame, column: str, levels: list[str], name: str = "row
 
     Highest count first.
     """
-    counts = df.where(F.col(column).isin(*levels)).groupBy(column).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    level_rows = F.array(*[F.struct(F.lit(v).alias(column), F.lit(i).alias("_pos")) for i, v in enumerate(levels)])
-    spark = SparkSession.getActiveSession()
-    base = spark.range(1).select(F.inline(level_rows))
-    out = base.join(F.broadcast(counts), on=column, how="left").select(
-        column, F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(name), "_pos"
-    )
+    # One conditional count per level in a single pass, turned into one row per level: an empty
+    # level keeps its row, and there is no grouping key or join to push a filter through.
+    c = F.col(column)
+    sums = df.agg(*[F.count_if(c == F.lit(v)).alias(f"_n{i}") for i, v in enumerate(levels)])
+    rows = [
+        F.struct(F.lit(v).alias(column), F.col(f"_n{i}").cast("bigint").alias(name), F.lit(i).alias("_pos"))
+        for i, v in enumerate(levels)
+    ]
+    out = sums.select(F.inline(F.array(*rows)))
     return out.orderBy(F.col(name).desc(), "_pos").drop("_pos")

@@ -308,28 +308,30 @@ def tier_summary(
 
     Rows without a tier are left out; an empty tier has 0 rows and null rate and mean.
     """
-    agg = (
-        scored.where(F.col(tier).isin(*levels))
-        .groupBy(tier)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum(F.col(label)).cast("bigint").alias("_pos"),
-            F.avg(F.col(score)).alias("avg_score"),
+    # One pass of conditional aggregates (three per tier), turned into one row per tier: no
+    # grouping key or join to push a filter through, and an empty tier still has its row.
+    t = F.col(tier)
+    aggs = []
+    for i, v in enumerate(levels):
+        hit = t == F.lit(v)
+        aggs += [
+            F.count_if(hit).alias(f"_n{i}"),
+            F.sum(F.when(hit, F.col(label))).cast("bigint").alias(f"_pos{i}"),
+            F.avg(F.when(hit, F.col(score))).alias(f"_avg{i}"),
+        ]
+    sums = scored.agg(*aggs)
+    total = sum((F.col(f"_n{i}") for i in range(1, len(levels))), F.col("_n0"))
+    rows = []
+    for i, v in enumerate(levels):
+        n, pos = F.col(f"_n{i}"), F.col(f"_pos{i}")
+        rows.append(
+            F.struct(
+                F.lit(v).alias(tier),
+                n.cast("bigint").alias("encounters"),
+                F.try_divide(n.cast("double") * F.lit(100.0), total.cast("double")).alias("share_pct"),
+                pos.alias("readmissions"),
+                F.when(n > 0, rate_pct(pos, n)).alias("readmit_rate_pct"),
+                F.col(f"_avg{i}").alias("avg_score"),
+            )
         )
-    )
-    level_rows = F.array(
-        *[F.struct(F.lit(v).alias(tier), F.lit(i).alias("_pos_order")) for i, v in enumerate(levels)]
-    )
-    base = scored.sparkSession.range(1).select(F.inline(level_rows))
-    joined = base.join(F.broadcast(agg), on=tier, how="left")
-    n = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
-    total = F.sum(n).over(Window.partitionBy())
-    return joined.select(
-        tier,
-        n.alias("encounters"),
-        F.try_divide(n.cast("double") * F.lit(100.0), total.cast("double")).alias("share_pct"),
-        F.col("_pos").alias("readmissions"),
-        F.when(n > 0, rate_pct(F.col("_pos"), F.col("_n"))).alias("readmit_rate_pct"),
-        F.col("avg_score"),
-        F.col("_pos_order"),
-    ).orderBy("_pos_order").drop("_pos_order")
+    return sums.select(F.inline(F.array(*rows)))
