@@ -21,6 +21,7 @@ from wardlens.functions.bands import month_label as _month_label
 from wardlens.functions.scoring import logistic_score as _logistic_score
 from wardlens.functions.scoring import risk_tier
 from wardlens.operators import cleaning, metrics, profiling, reports, sampling
+from wardlens.operators.layout import spread_over_cores
 from wardlens.operators.selection import exact_quantile
 from wardlens.plans import model as mdl
 from wardlens.plans import runs
@@ -276,9 +277,16 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sources and sinks -----------------------------------------------------------------------------
 
 
+def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV lines, spread over the cores when few, since each is split and checked
+    field by field."""
+    lines = read_csv_lines(spark, data_dir)
+    return spread_over_cores(lines, lines.count())
+
+
 def csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the delivered CSV lines; the other lines go to a quarantine folder."""
-    status = csv_lines.typed_lines(read_csv_lines(spark, data_dir))
+    status = csv_lines.typed_lines(_delivered_lines(spark, data_dir))
     out = scratch_path(spark, "csv_typed")
     flagged = status.select(
         "file_name",
@@ -295,7 +303,7 @@ def csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.conformance_report(read_csv_lines(spark, data_dir))
+    return csv_lines.conformance_report(_delivered_lines(spark, data_dir))
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +331,7 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     result = runs.sql_cleaning_run(
-        spark, read_csv_lines(spark, data_dir), "wardlens_cleaning", scratch_path(spark, "warehouse")
+        spark, _delivered_lines(spark, data_dir), "wardlens_cleaning", scratch_path(spark, "warehouse")
     )
     return result.table.select("file_name", "line_no", *DECLARED_SCHEMA.names)
 
