@@ -39,11 +39,8 @@ def test_matches_reference_sql(spark, sf001, name):
         assert seq_got == seq_want
 
 
-def test_odd_tables_match_reference_sql(spark, odd_dir):
-    """The copy with nulls, repeats and dirty text gives the same report rows."""
-    con = duck_for(odd_dir)
-    for name in ["department_rates", "stay_and_cost", "monthly_trend", "payer_summary",
-                 "top_segments", "costliest", "impute_mean", "impute_median", "null_counts",
-                 "target_correlations", "class_weights", "roc_auc", "followup_worklist"]:
-        got = getattr(jobs, name)(spark, odd_dir).collect()
-        assert_same_rows(got, con.sql(reference_sql(name)).fetchall())
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_odd_tables_match_reference_sql(spark, odd_dir, name):
+    """The copy with nulls, repeats and dirty text gives the same rows as the SQL."""
+    got = getattr(jobs, name)(spark, odd_dir).collect()
+    assert_same_rows(got, duck_for(odd_dir).sql(reference_sql(name)).fetchall())
