@@ -2,10 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from wardlens import jobs
 from wardlens.operators.sampling import stratified_split
 from wardlens.plans import model as mdl
 from wardlens.plans import runs
 from wardlens.schema import read_encounters
+from wardlens.session import scratch_path
 
 SMALL_FOREST = {"numTrees": 12, "maxDepth": 5}
 
@@ -30,3 +32,23 @@ def test_forest_learns_and_importances_sum_to_one(spark, sf001):
     assert len(imp) == len(run.model.features)
     assert abs(sum(r["importance"] for r in imp) - 1.0) < 1e-9
     assert [r["importance"] for r in imp] == sorted((r["importance"] for r in imp), reverse=True)
+
+
+def test_full_forest_within_published_bands(spark, sf001):
+    """The analysis as specified (300 trees of depth 8) lands in the bands of the published run:
+    overall rate 29% to 35%, Oncology and Cardiology highest among large departments, hold-out
+    AUC 0.69 to 0.79, 9% to 19% of encounters in the High tier, and age and comorbidity count
+    among the three most important inputs."""
+    rate = jobs.overall_rate(spark, sf001).first()["readmit_rate_pct"]
+    assert 29.0 <= rate <= 35.0
+    depts = jobs.department_rates(spark, sf001).collect()
+    total = sum(r["total_encounters"] for r in depts)
+    large = [r["department"] for r in depts if r["total_encounters"] >= 0.05 * total]
+    assert set(large[:2]) == {"Oncology", "Cardiology"}
+    run = jobs.trained_run(spark, sf001)
+    assert 0.69 <= runs.evaluation(runs.test_scores(run)).first()["roc_auc"] <= 0.79
+    result = runs.readmission_risk_run(spark, run.source, scratch_path(spark, "risk_run"), run=run)
+    tiers = {r["risk_tier"]: r["rows"] for r in result.tier_counts.collect()}
+    assert 0.09 <= tiers["High"] / sum(tiers.values()) <= 0.19
+    top3 = [r["feature"] for r in run.model.importances(spark).limit(3).collect()]
+    assert {"age", "comorbidity_count"} <= set(top3)
