@@ -34,7 +34,7 @@ def test_forest_learns_and_importances_sum_to_one(spark, sf001):
     assert [r["importance"] for r in imp] == sorted((r["importance"] for r in imp), reverse=True)
 
 
-def test_full_forest_within_published_bands(spark, sf001):
+def test_full_forest_within_quality_bands(spark, sf001):
     """The analysis as specified (300 trees of depth 8) lands in the expected quality bands:
     overall rate 29% to 35%, Oncology and Cardiology highest among large departments, hold-out
     AUC 0.69 to 0.79, 9% to 19% of encounters in the High tier, and age and comorbidity count
