@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from wardlens import jobs
+from wardlens.operators import cleaning
 from wardlens.schema import ENCOUNTER_SCHEMA
 from wardlens.session import scratch_path
 from wardlens.sources import files
@@ -41,3 +42,19 @@ def test_inferred_job_matches_table(spark, odd_dir):
     left = sorted(map(tuple, got.select(*cols).collect()), key=repr)
     right = sorted(map(tuple, want.select(*cast).collect()), key=repr)
     assert left == right
+
+
+def test_validated_split_with_no_rejected_rows(spark):
+    df = spark.createDataFrame([(1, 40, 3), (2, 120, 1)], "encounter_id bigint, age int, length_of_stay_days int")
+    valid, rejected = cleaning.write_validated(cleaning.validate(df), scratch_path(spark, "validated"))
+    assert valid.count() == 2 and rejected.count() == 0
+    assert rejected.columns == ["encounter_id", "age", "length_of_stay_days", "failed_rules"]
+    assert "failed_rules" not in valid.columns
+
+
+def test_partition_without_rows_reads_empty(spark):
+    path = scratch_path(spark, "parts")
+    spark.createDataFrame([(1, "bad")], "n int, status string").write.partitionBy("status").parquet(path)
+    schema = spark.createDataFrame([], "n int").schema
+    assert files.read_partition(spark, path, schema, "status", "loaded").count() == 0
+    assert files.read_partition(spark, path, schema, "status", "bad").collect()[0]["n"] == 1

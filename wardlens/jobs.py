@@ -13,6 +13,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardlens.functions.bands import age_band as _age_band
 from wardlens.functions.bands import age_bins as _age_bins
@@ -252,8 +253,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking a row rule; valid and rejected rows are written once, split by status."""
     checked = cleaning.validate(read_encounters(spark, data_dir))
-    _, rejected_path = cleaning.write_validated(checked, scratch_path(spark, "validated"))
-    rejected = spark.read.parquet(rejected_path)
+    _, rejected = cleaning.write_validated(checked, scratch_path(spark, "validated"))
     return rejected.select(KEY, "age", "length_of_stay_days", "failed_rules")
 
 
@@ -297,9 +297,9 @@ def csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("loaded"), "loaded").otherwise("quarantined").alias("line_status"),
     )
     flagged.write.mode("overwrite").partitionBy("line_status").parquet(out)
-    return spark.read.parquet(f"{out}/line_status=loaded").select(
-        "file_name", "line_no", *DECLARED_SCHEMA.names
-    )
+    stored = T.StructType([f for f in flagged.schema.fields if f.name != "line_status"])
+    loaded = files.read_partition(spark, out, stored, "line_status", "loaded")
+    return loaded.select("file_name", "line_no", *DECLARED_SCHEMA.names)
 
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:

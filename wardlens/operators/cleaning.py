@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.rounding import round_mean, unscaled
 from wardlens.operators.joins import attach_group_stats
+from wardlens.sources.files import read_partition
 
 
 def encounter_rules() -> list[tuple[str, Column]]:
@@ -34,16 +35,20 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(is_valid).drop("failed_rules"), checked.where(~is_valid)
 
 
-def write_validated(checked: DataFrame, path: str) -> tuple[str, str]:
+def write_validated(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write a ``validate`` result once, split into ``row_status=valid`` and ``=rejected``.
 
-    One scan and one write serve both outputs. Returns the two folders.
+    One scan and one write serve both outputs. Returns the written (valid, rejected) rows, read
+    back from ``path``; a side with no rows reads as empty.
     """
     status = F.when(F.size("failed_rules") == 0, "valid").otherwise("rejected")
     checked.withColumn("row_status", status).write.mode("overwrite").partitionBy(
         "row_status"
     ).parquet(path)
-    return f"{path}/row_status=valid", f"{path}/row_status=rejected"
+    spark = checked.sparkSession
+    valid = read_partition(spark, path, checked.schema, "row_status", "valid").drop("failed_rules")
+    rejected = read_partition(spark, path, checked.schema, "row_status", "rejected")
+    return valid, rejected
 
 
 def violation_counts(df: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
