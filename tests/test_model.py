@@ -46,8 +46,11 @@ def test_full_forest_within_quality_bands(spark, sf001):
     large = [r["department"] for r in depts if r["total_encounters"] >= 0.05 * total]
     assert set(large[:2]) == {"Oncology", "Cardiology"}
     run = jobs.trained_run(spark, sf001)
-    assert 0.69 <= runs.evaluation(runs.test_scores(run)).first()["roc_auc"] <= 0.79
+    auc = runs.evaluation(runs.test_scores(run)).first()["roc_auc"]
+    assert 0.69 <= auc <= 0.79
     result = runs.readmission_risk_run(spark, run.source, scratch_path(spark, "risk_run"), run=run)
+    assert abs(result.metrics.first()["roc_auc"] - auc) < 1e-12
+    assert result.class_report.count() >= 2
     tiers = {r["risk_tier"]: r["rows"] for r in result.tier_counts.collect()}
     assert 0.09 <= tiers["High"] / sum(tiers.values()) <= 0.19
     top3 = [r["feature"] for r in run.model.importances(spark).limit(3).collect()]

@@ -6,7 +6,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from wardlens import jobs
-from wardlens.operators import cleaning
+from wardlens.operators import cleaning, reports
+from wardlens.plans import runs
+from wardlens.schema import read_csv_lines
 from wardlens.schema import ENCOUNTER_SCHEMA
 from wardlens.session import scratch_path
 from wardlens.sources import files
@@ -58,3 +60,16 @@ def test_partition_without_rows_reads_empty(spark):
     schema = spark.createDataFrame([], "n int").schema
     assert files.read_partition(spark, path, schema, "status", "loaded").count() == 0
     assert files.read_partition(spark, path, schema, "status", "bad").collect()[0]["n"] == 1
+
+
+def test_cleaning_run_saves_its_reports(spark, sf0001):
+    result = runs.sql_cleaning_run(
+        spark, read_csv_lines(spark, sf0001), "wardlens_cleaning_test", scratch_path(spark, "warehouse")
+    )
+    assert result.table.where(F.col("bmi").isNull() & F.col("department").isNotNull()).count() == 0
+    assert set(result.reports) == {
+        "department_rates", "stay_and_cost", "monthly_trend", "top_segments", "costliest", "payer_summary"
+    }
+    saved = sorted(map(tuple, result.reports["department_rates"].collect()), key=repr)
+    assert saved == sorted(map(tuple, reports.ranked_rates(result.table).collect()), key=repr)
+    assert spark.catalog.tableExists("wardlens_cleaning_test.encounters_payer_summary")

@@ -137,8 +137,10 @@ def readmission_risk_run(
     """Impute, add features, train and evaluate the forest, score and tier every row, export.
 
     Writes the scored table as CSV with a header (``<out_dir>/scored``) and the ``top_k``
-    importances as ``feature,importance`` CSV (``<out_dir>/feature_importance``). The returned
-    scored table is read back from the written folder.
+    importances as ``feature,importance`` CSV (``<out_dir>/feature_importance``). The hold-out
+    metrics, the per-class report and the rows per risk tier are written beside them as one-file
+    CSV reports (``metrics``, ``class_report``, ``tier_counts``). The returned tables are read
+    back from the written folders.
     """
     run = run or train_risk_model(encounters)
     tested = test_scores(run).persist()
@@ -154,7 +156,15 @@ def readmission_risk_run(
     write_csv(top.coalesce(1), imp_path)
     back = read_csv(spark, scored_path, scored_schema(run.features))
     tiers = profiling.value_counts(back, "risk_tier", [t for t, _ in RISK_TIERS])
-    return RiskRunResult(back, metrics, report, top, tiers, scored_path, imp_path)
+    small = {"metrics": metrics, "class_report": report, "tier_counts": tiers}
+    written = {}
+    for name, table in small.items():
+        # Each report has a handful of rows, so one file per report is what a reader wants.
+        path = write_csv(table.coalesce(1), f"{out_dir.rstrip('/')}/{name}")
+        written[name] = read_csv(spark, path, table.schema)
+    return RiskRunResult(
+        back, written["metrics"], written["class_report"], top, written["tier_counts"], scored_path, imp_path
+    )
 
 
 def score_pending(
@@ -203,7 +213,8 @@ def sql_cleaning_run(
     2. The null audit counts missing ``bmi`` and ``satisfaction_score`` of the stored rows.
     3. Missing ``bmi`` becomes the exactly rounded department mean; the filled rows are
        checkpointed and then replace the stored table.
-    4. The six reports run on the stored table.
+    4. The six reports run on the stored table and are saved beside it as
+       ``<database>.<table>_<report>`` tables.
     """
     status = typed_lines(lines).persist()
     stored = save_table(spark, loaded_rows(status), database, table, location)
@@ -221,4 +232,8 @@ def sql_cleaning_run(
         "costliest": reports.costliest(stored),
         "payer_summary": reports.payer_summary(stored),
     }
-    return CleaningRunResult(stored, quarantine, audit, report_set)
+    saved = {
+        name: save_table(spark, report, database, f"{table}_{name}")
+        for name, report in report_set.items()
+    }
+    return CleaningRunResult(stored, quarantine, audit, saved)
