@@ -55,3 +55,15 @@ def test_full_forest_within_quality_bands(spark, sf001):
     assert 0.09 <= tiers["High"] / sum(tiers.values()) <= 0.19
     top3 = [r["feature"] for r in run.model.importances(spark).limit(3).collect()]
     assert {"age", "comorbidity_count"} <= set(top3)
+
+
+def test_saved_model_scores_the_same(spark, sf001):
+    features = runs.engineered_features(read_encounters(spark, sf001))
+    split = stratified_split(features, seed=3).persist()
+    fitted = mdl.fit_readmission_model(split, params=SMALL_FOREST)
+    loaded = mdl.ReadmissionModel.load(fitted.save(scratch_path(spark, "model")))
+    assert loaded.features == fitted.features
+    test = split.where(F.col("is_test"))
+    a = fitted.score(test, "s").select("encounter_id", "s").collect()
+    b = loaded.score(test, "s").select("encounter_id", "s").collect()
+    assert sorted(a) == sorted(b)

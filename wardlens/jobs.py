@@ -48,11 +48,14 @@ _trained: dict[tuple[str, str], runs.TrainedRun] = {}
 
 
 def trained_run(spark: SparkSession, data_dir: str) -> runs.TrainedRun:
-    """The forest fitted on the folder's encounters (300 trees, depth 8, seed 42), fitted once."""
+    """The forest fitted on the folder's encounters (300 trees, depth 8, seed 42), fitted once
+    per session and folder and saved under the checkpoint folder for later scoring."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     with _lock:
         if key not in _trained:
-            _trained[key] = runs.train_risk_model(read_encounters(spark, data_dir))
+            _trained[key] = runs.train_risk_model(
+                read_encounters(spark, data_dir), model_path=scratch_path(spark, "readmission_model")
+            )
         return _trained[key]
 
 

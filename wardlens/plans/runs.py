@@ -68,14 +68,23 @@ class TrainedRun:
     source: DataFrame
     features: DataFrame
     split: DataFrame
+    model_path: str | None = None
 
 
-def train_risk_model(df: DataFrame, seed: int = 42, params: dict | None = None) -> TrainedRun:
-    """Engineer features, split 80/20 by class, and fit the forest on the training side."""
+def train_risk_model(
+    df: DataFrame, seed: int = 42, params: dict | None = None, model_path: str | None = None
+) -> TrainedRun:
+    """Engineer features, split 80/20 by class, and fit the forest on the training side.
+
+    With ``model_path`` the fitted model is also written there, so later scoring jobs (or
+    another application) can load it with ``ReadmissionModel.load`` instead of training again.
+    """
     features = engineered_features(df).persist()
     split = stratified_split(features, seed=seed).persist()
     model = fit_readmission_model(split, params=params)
-    return TrainedRun(model, df, features, split)
+    if model_path is not None:
+        model.save(model_path)
+    return TrainedRun(model, df, features, split, model_path)
 
 
 def test_scores(run: TrainedRun) -> DataFrame:
