@@ -280,3 +280,16 @@ def test_worklist_numbering_matches_window(spark):
     for d, items in by.items():
         for pos, (_, i) in enumerate(sorted(items), start=1):
             assert got[i] == pos
+
+
+def test_tier_mix_shows_every_tier(spark):
+    df = spark.createDataFrame(
+        [("A", "Low"), ("A", "Low"), ("A", "High"), ("B", None), ("B", "Unknown"), (None, "Medium")],
+        "department string, risk_tier string",
+    )
+    got = [tuple(r) for r in reports.tier_mix(df, ["Low", "Medium", "High"]).collect()]
+    assert got == [
+        (None, "Low", 0, 0.0), (None, "Medium", 1, 100.0), (None, "High", 0, 0.0),
+        ("A", "Low", 2, 66.67), ("A", "Medium", 0, 0.0), ("A", "High", 1, 33.33),
+        ("B", "Low", 0, None), ("B", "Medium", 0, None), ("B", "High", 0, None),
+    ]

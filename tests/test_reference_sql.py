@@ -18,6 +18,7 @@ ORDERED = {
     "null_counts": ["column_name"],
     "feature_names": ["slot", "feature"],
     "tier_counts": ["rows"],
+    "department_tier_mix": ["department", "risk_tier"],
 }
 
 

@@ -205,6 +205,13 @@ def logistic_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tier_summary(scored.withColumn("risk_tier", risk_tier("readmit_score")), TIER_LEVELS)
 
 
+def department_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of each fixed-score risk tier per department, the dashboard's breakdown."""
+    df = read_encounters(spark, data_dir)
+    tiers = df.select("department", risk_tier(_logistic_score()).alias("risk_tier"))
+    return reports.tier_mix(tiers, TIER_LEVELS)
+
+
 def pending_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_pending(spark, data_dir)
     score = _logistic_score()

@@ -335,3 +335,31 @@ def tier_summary(
             )
         )
     return sums.select(F.inline(F.array(*rows)))
+
+
+def tier_mix(
+    scored: DataFrame, levels: list[str], by: str = "department", tier: str = "risk_tier"
+) -> DataFrame:
+    """Rows and share of each tier within each group, every tier shown (0 when empty).
+
+    The share is 100 × tier rows ÷ the group's rows that have a tier, rounded to 2 places as if
+    exact; null when no row of the group has a tier. One grouped pass of conditional counts,
+    combined on the map side, so a group holding most rows costs no more than a small one.
+    Ordered by group (null first), then by tier as listed.
+    """
+    t = F.col(tier)
+    sums = scored.groupBy(by).agg(
+        *[F.count_if(t == F.lit(v)).alias(f"_n{i}") for i, v in enumerate(levels)],
+        F.count_if(t.isin(*levels)).alias("_m"),
+    )
+    rows = [
+        F.struct(
+            F.lit(v).alias(tier),
+            F.lit(i).alias("_order"),
+            F.col(f"_n{i}").cast("bigint").alias("encounters"),
+            F.when(F.col("_m") > 0, rate_pct(F.col(f"_n{i}"), F.col("_m"))).alias("share_pct"),
+        )
+        for i, v in enumerate(levels)
+    ]
+    out = sums.select(by, F.inline(F.array(*rows)))
+    return out.orderBy(F.col(by).asc_nulls_first(), "_order").drop("_order")
