@@ -104,46 +104,57 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five encounters by encounter number, for a quick look at a delivery."""
     return profiling.preview(read_encounters(spark, data_dir))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the encounters table."""
     return profiling.table_shape(read_encounters(spark, data_dir))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing BMI and missing satisfaction counts, the audit run before filling BMI."""
     return profiling.null_audit(read_encounters(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values in every column of encounters, one row per column."""
     return profiling.null_counts(read_encounters(spark, data_dir))
 
 
 def overall_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30-day readmission rate over labelled rows, as a fraction and a percentage."""
     return profiling.outcome_rate(read_encounters(spark, data_dir))
 
 
 def rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded readmission percentage per department over labelled rows, highest first."""
     return profiling.outcome_rate_by(read_encounters(spark, data_dir), "department")
 
 
 def group_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median BMI and satisfaction per department, the values the imputer fills in."""
     return profiling.group_medians(read_encounters(spark, data_dir))
 
 
 def approx_department_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department medians with a bounded rank error, for tables too large for exact ones."""
     return profiling.approx_group_medians(read_encounters(spark, data_dir))
 
 
 def cost_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact interpolated 75th percentile of bills, the high-cost cut."""
     return profiling.quantile_table(read_encounters(spark, data_dir), "billing_amount", 0.75)
 
 
 def approx_cost_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 75th percentile of bills with a bounded rank error, from one sketch pass."""
     return profiling.approx_quantile_table(read_encounters(spark, data_dir), "billing_amount", 0.75)
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of age, comorbidities, stay and bill with the readmission label."""
     return profiling.target_correlations(read_encounters(spark, data_dir))
 
 
@@ -151,34 +162,42 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters, readmissions, rounded rate and rank per department, highest rate first."""
     return reports.ranked_rates(read_encounters(spark, data_dir), "department")
 
 
 def branch_department_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department readmission counts, rates and ranks within each branch."""
     return reports.ranked_rates_within(read_encounters(spark, data_dir), "branch", "department")
 
 
 def stay_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean stay and mean bill per branch and admission type."""
     return reports.stay_and_cost(read_encounters(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters, readmissions and rate per admit month, with a trailing three-month mean."""
     return reports.monthly_trend(read_encounters(spark, data_dir))
 
 
 def department_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly readmission trend of each department, with its trailing mean."""
     return reports.department_monthly_trend(read_encounters(spark, data_dir))
 
 
 def top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten age-band and comorbidity segments (20 rows or more) with the highest rates."""
     return reports.top_segments(read_encounters(spark, data_dir))
 
 
 def costliest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest bills of each department, with their position."""
     return reports.costliest(read_encounters(spark, data_dir))
 
 
 def payer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean satisfaction, readmission rate and mean bill per insurance type."""
     return reports.payer_summary(read_encounters(spark, data_dir))
 
 
@@ -186,20 +205,24 @@ def payer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed-coefficient readmission probability of every encounter."""
     df = read_encounters(spark, data_dir)
     return df.select(KEY, _logistic_score().alias("readmit_score"))
 
 
 def risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, Medium or High tier of every encounter's fixed logistic score."""
     scored = logistic_score(spark, data_dir)
     return scored.withColumn("risk_tier", risk_tier("readmit_score"))
 
 
 def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters per fixed-score risk tier, empty tiers shown as zero."""
     return profiling.value_counts(risk_tiers(spark, data_dir), "risk_tier", TIER_LEVELS)
 
 
 def logistic_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, share, observed readmission rate and mean score of each fixed-score tier."""
     df = read_encounters(spark, data_dir)
     scored = df.select(_logistic_score().alias("readmit_score"), LABEL)
     return reports.tier_summary(scored.withColumn("risk_tier", risk_tier("readmit_score")), TIER_LEVELS)
@@ -213,6 +236,7 @@ def department_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed logistic score and tier of every pending encounter."""
     df = read_pending(spark, data_dir)
     score = _logistic_score()
     return df.select(KEY, "patient_id", score.alias("readmit_score")).withColumn(
@@ -221,6 +245,7 @@ def pending_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def followup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-risk pending encounters, numbered by score within each department for follow-up calls."""
     df = distinct_encounters(read_pending(spark, data_dir))
     scored = df.select("department", KEY, "patient_id", _logistic_score().alias("readmit_score"))
     high = scored.where(F.col("readmit_score") > F.lit(0.66))
@@ -242,10 +267,12 @@ def _logistic_eval_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of the fixed logistic score against the label."""
     return metrics.roc_auc(_logistic_eval_rows(spark, data_dir), "score")
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the fixed score's predictions."""
     return metrics.class_report(_logistic_eval_rows(spark, data_dir), "predicted")
 
 
@@ -253,10 +280,12 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters with missing BMI filled by the exactly rounded department mean."""
     return cleaning.impute_group_mean(read_encounters(spark, data_dir), "bmi", "department")
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters with missing BMI and satisfaction filled by the department medians."""
     return cleaning.impute_group_median(read_encounters(spark, data_dir))
 
 
@@ -268,19 +297,23 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of encounters breaking each row rule, every rule shown."""
     return cleaning.violation_counts(read_encounters(spark, data_dir))
 
 
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters with a seeded, exact number of BMI and satisfaction values blanked."""
     return sampling.inject_nulls(read_encounters(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 train and test split of labelled encounters that keeps class shares."""
     split = sampling.stratified_split(read_encounters(spark, data_dir))
     return split.select(KEY, LABEL, "is_test")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights over the training side of the split."""
     return sampling.class_weights(sampling.stratified_split(read_encounters(spark, data_dir)))
 
 
@@ -313,10 +346,12 @@ def csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the delivered CSV lines that breaks its declared type, length or size."""
     return csv_lines.conformance_report(_delivered_lines(spark, data_dir))
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters written as CSV with a header and read back with the declared types."""
     path = files.write_csv(read_encounters(spark, data_dir), scratch_path(spark, "csv_roundtrip"))
     return files.read_csv(spark, path, ENCOUNTER_SCHEMA)
 
@@ -333,6 +368,7 @@ def csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters saved as a catalog table in a database created if absent, read back by name."""
     df = read_encounters(spark, data_dir)
     location = scratch_path(spark, "warehouse")
     table = files.save_table(spark, df, "wardlens_encounters", "encounters", location)
@@ -340,6 +376,7 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL-style cleaning run: load, audit, fill BMI in the stored table, run the reports."""
     result = runs.sql_cleaning_run(
         spark, _delivered_lines(spark, data_dir), "wardlens_cleaning", scratch_path(spark, "warehouse")
     )
@@ -355,24 +392,29 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name of each slot of the model's input vector."""
     levels = mdl.category_levels(read_encounters(spark, data_dir))
     names = mdl.slot_names(levels)
     return spark.createDataFrame(list(enumerate(names)), "slot bigint, feature string")
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out metrics of the readmission forest."""
     return runs.evaluation(runs.test_scores(trained_run(spark, data_dir)))
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest probability and predicted class of each test encounter."""
     return runs.test_scores(trained_run(spark, data_dir))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named impurity importances of every model input, highest first."""
     return trained_run(spark, data_dir).model.importances(spark)
 
 
 def importance_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most important inputs, written as feature,importance CSV and read back."""
     top = trained_run(spark, data_dir).model.importances(spark).limit(15)
     path = files.write_csv(top.coalesce(1), scratch_path(spark, "feature_importance"))
     return spark.read.options(**files.CSV_OPTIONS).schema("feature string, importance double").csv(
@@ -391,6 +433,7 @@ def pending_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis run: train, evaluate, score and tier every encounter, export; the scored table."""
     run = trained_run(spark, data_dir)
     result = runs.readmission_risk_run(
         spark, run.source, scratch_path(spark, "risk_run"), run=run
