@@ -273,7 +273,7 @@ def test_worklist_numbering_matches_window(spark):
     rows = [(rng.choice(["A", "B", None]), i, round(rng.uniform(0.66, 0.95), rng.choice([2, 4, 8]))) for i in range(2000)]
     df = spark.createDataFrame(rows, "department string, encounter_id long, readmit_score double")
     got = {r["encounter_id"]: r["priority"] for r in reports.number_within_groups(
-        df, "department", "readmit_score", "encounter_id", buckets=50).collect()}
+        df, "department", "readmit_score", "encounter_id").collect()}
     by = {}
     for d, i, s in rows:
         by.setdefault(d, []).append((-s, i))
@@ -282,6 +282,20 @@ def test_worklist_numbering_matches_window(spark):
             assert got[i] == pos
 
 
+def test_worklist_numbering_splits_one_hot_score(spark):
+    # Most rows share one department and one exact score, so the sort must cut that pair
+    # across partitions and still number it 1..n by key.
+    rows = [("A", i, 0.8) for i in range(3000)] + [("B", 5000 + i, 0.7 + i / 1000) for i in range(50)]
+    rows += [("A", 9000 + i, 0.9) for i in range(5)] + [(None, 9100, 0.75)]
+    df = spark.createDataFrame(rows, "department string, encounter_id long, readmit_score double").repartition(8)
+    out = reports.number_within_groups(df, "department", "readmit_score", "encounter_id")
+    got = {r["encounter_id"]: r["priority"] for r in out.collect()}
+    assert len(got) == len(rows)
+    assert [got[9000 + i] for i in range(5)] == [1, 2, 3, 4, 5]
+    assert [got[i] for i in range(3000)] == list(range(6, 3006))
+    assert [got[5000 + i] for i in range(50)] == list(range(50, 0, -1))
+    assert got[9100] == 1
+
 def test_tier_mix_shows_every_tier(spark):
     df = spark.createDataFrame(
         [("A", "Low"), ("A", "Low"), ("A", "High"), ("B", None), ("B", "Unknown"), (None, "Medium")],

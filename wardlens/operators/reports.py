@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.bands import age_band, month_label
 from wardlens.operators.joins import attach_group_stats
+from wardlens.session import checkpoint_root
 from wardlens.functions.rounding import rate_pct, round_mean, round_mean_of_ratios, unscaled
 from wardlens.schema import LABEL
 
@@ -262,39 +263,46 @@ def number_within_groups(
     score: str,
     tie: str,
     out: str = "priority",
-    buckets: int = 10_000,
 ) -> DataFrame:
     """Number the rows of each group 1, 2, ... by ``score`` descending, then ``tie`` ascending.
 
-    A window over a whole group would put a large group into one task. Instead each group is cut
-    into score buckets: a small aggregate counts the rows of every (group, bucket), a running sum
-    over those counts gives each bucket's starting offset, and the window runs per (group,
-    bucket). The offsets table has at most groups × (buckets + 1) rows; it is broadcast after a
-    size check.
-    ``score`` must lie in [0, 1].
+    A window over a whole group would put a large group into one task, and any split by score
+    still leaves rows with equal scores together. Instead the rows are range-partitioned and
+    sorted on (group, score, tie), so even one hot (group, score) pair is cut across tasks, and
+    each row takes its position in that order. The positioned rows are checkpointed, so the
+    positions are computed once and survive a lost executor. A small aggregate then counts each
+    group's rows per partition; a running sum over those counts gives the group's offset in every
+    partition. That table has at most (partitions + groups) rows and is broadcast after a size
+    check.
     """
-    b = F.least(F.floor(F.col(score) * F.lit(buckets)), F.lit(buckets)).cast("int")
-    keyed = df.withColumn("_bucket", b)
-    counts = keyed.groupBy(by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(df.sparkSession)
+    order = [F.col(by).asc_nulls_first(), F.col(score).desc_nulls_last(), F.col(tie).asc_nulls_first()]
+    # Within a partition, position ids increase in sort order and a group's rows are adjacent.
+    positioned = (
+        df.orderBy(*order)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
+        .checkpoint()
+    )
+    counts = positioned.groupBy(by, "_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
     offsets = counts.select(
-        by,
-        "_bucket",
+        F.col(by).alias("_o_by"),
+        F.col("_part").alias("_o_part"),
+        "_first",
         F.coalesce(
             F.sum("_n").over(
-                Window.partitionBy(by)
-                .orderBy(F.col("_bucket").desc())
-                .rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_offset"),
     )
-    within = F.row_number().over(
-        Window.partitionBy(by, "_bucket").orderBy(F.col(score).desc(), F.col(tie).asc())
+    cond = F.col(by).eqNullSafe(F.col("_o_by")) & (F.col("_part") == F.col("_o_part"))
+    joined = attach_group_stats(positioned, offsets, cond)
+    number = F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(1)
+    return joined.withColumn(out, number.cast("bigint")).drop(
+        "_o_by", "_o_part", "_first", "_offset", "_part", "_pos"
     )
-    offsets = offsets.withColumnsRenamed({by: "_o_by", "_bucket": "_o_bucket"})
-    cond = F.col(by).eqNullSafe(F.col("_o_by")) & (F.col("_bucket") == F.col("_o_bucket"))
-    joined = attach_group_stats(keyed, offsets, cond).drop("_o_by", "_o_bucket")
-    return joined.withColumn(out, (F.col("_offset") + within).cast("bigint")).drop("_bucket", "_offset")
 
 
 def tier_summary(
