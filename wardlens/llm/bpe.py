@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import inf
 from os.path import commonprefix
 
@@ -12,8 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.tokens import TextEncoder, byte_letters, texts_of, tokenizer_json
-
+from wardlens.llm.tokens import byte_letters, texts_of, tokenizer_json
+
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+#: One word of Latin letters with the space before it: a single word for the tokenizer too.
+WORD = re.compile(rf" ?[{LATIN}]+(?!\w)")
+#: Parts of a text that a byte-level tokenizer encodes alike alone and in place: such a word; other
+#: characters up to a space; a single line break or tab between words; several spaces, without the
+#: last one if it belongs to the next word.
+PART = re.compile(rf"{WORD.pattern}| ?[^{SPACE}]+|(?<![{SPACE}])[\t\n](?=[^{SPACE}])|[{SPACE}]+(?= [^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
+#: A worker remembers the ids of this many parts, and those of the same number that it met before.
+REMEMBERED_PARTS = 300_000
+#: Characters of texts that are encoded together; bounds the lists of parts in memory.
+CHARS_AT_ONCE = 1 << 21
 #: Token pairs whose answer a worker remembers; it starts anew when they are more.
 REMEMBERED_PAIRS = 300_000
 
@@ -91,9 +105,67 @@ class PrefixBpe:
         return out
 
 
+class TextEncoder:
+    """Encodes texts as little-endian unsigned 32-bit ids.
+
+    The words of many texts are encoded together by ``PrefixBpe``, each distinct one once, and the
+    ids of text parts are remembered. Special tokens written in a text become their own ids.
+    """
+
+    def __init__(self, content: str):
+        from tokenizers import Tokenizer
+
+        added = {t["content"]: t["id"] for t in json.loads(content)["added_tokens"]}
+        self.special = {text: np.uint32(i).tobytes() for text, i in added.items()}
+        self.split = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.split_words = Tokenizer.from_str(content).pre_tokenizer.pre_tokenize_str
+        self.bpe = PrefixBpe(content)
+        self.known: dict[str, bytes] = dict(self.special)
+        self.before: dict[str, bytes] = {}
+
+    def _words(self, part: str) -> list[str]:
+        if WORD.fullmatch(part):
+            return [part.encode().decode("latin-1").translate(self.letters)]
+        return [word for word, _ in self.split_words(part)]
+
+    def _parts(self, text: str) -> list[str]:
+        if not self.split.search(text):
+            return PART.findall(text)
+        out = []
+        for piece in self.split.split(text):
+            out += [piece] if piece in self.special else PART.findall(piece)
+        return out
+
+    def _learn(self, group: list[list[str]]) -> None:
+        """Remember the ids of all parts of a group of texts."""
+        if len(self.known) > REMEMBERED_PARTS:
+            self.before, self.known = self.known, dict(self.special)
+        missing = set().union(*group).difference(self.known)
+        self.known.update((part, self.before[part]) for part in missing & self.before.keys())
+        words = {part: self._words(part) for part in missing - self.before.keys()}
+        ids = self.bpe.encode_words(set().union(*words.values()))
+        self.known.update((part, b"".join(map(ids.__getitem__, own))) for part, own in words.items())
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; null counts as empty."""
+        group, size = [], 0
+        for text in texts:
+            group.append(self._parts(text or ""))
+            size += len(text or "")
+            if size >= CHARS_AT_ONCE:
+                yield from self._ids(group)
+                group, size = [], 0
+        yield from self._ids(group)
+
+    def _ids(self, group: list[list[str]]) -> Iterator[bytes]:
+        self._learn(group)
+        return (b"".join(map(self.known.__getitem__, parts)) for parts in group)
+
+
 def prefix_encoder(content: str) -> TextEncoder:
-    """An encoder whose words are encoded by ``PrefixBpe``."""
-    return TextEncoder(content, PrefixBpe(content).encode_words)
+    """The encoder of a tokenizer file."""
+    return TextEncoder(content)
 
 
 class Decoder:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.text import saved
-from wardlens.llm.tokens import library_encoder, texts_of, tokenizer_json
+from wardlens.llm.tokens import fast_encoder, texts_of, tokenizer_json
 from wardlens.operators.joins import attach_group_stats
 
 END = np.uint32(0).tobytes()
@@ -96,9 +96,9 @@ def _tokenized(docs: DataFrame, id_col: str, text_col: str, source_col: str, tok
     schema = rows.select("doc_id", "source", "part", F.lit(b"").alias("ids"), F.lit(0).cast("long").alias("doc_tokens"), F.lit(0).cast("long").alias("begin")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sent = library_encoder(shared.value), {}
+        encode, sent = fast_encoder(shared.value), {}
         for batch in batches:
-            ids = [x + END for x in encoder.encode(texts_of(batch["text"]))]
+            ids = [encode(text) + END for text in texts_of(batch["text"])]
             begins = []
             for source, x in zip(batch["source"].to_pylist(), ids):
                 begins.append(sent.get(source, 0))

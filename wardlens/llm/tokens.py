@@ -1,27 +1,16 @@
-"""Token ids of whole texts, with every distinct word encoded once per worker."""
+"""Tokenizer files, and the token ids of whole texts."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
-#: One word of Latin letters with the space before it: a single word for the tokenizer too.
-WORD = re.compile(rf" ?[{LATIN}]+(?!\w)")
-#: Parts of a text that a byte-level tokenizer encodes alike alone and in place: such a word; other
-#: characters up to a space; a single line break or tab between words; several spaces, without the
-#: last one if it belongs to the next word.
-PART = re.compile(rf"{WORD.pattern}| ?[^{SPACE}]+|(?<![{SPACE}])[\t\n](?=[^{SPACE}])|[{SPACE}]+(?= [^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
-#: A worker remembers the ids of this many parts, and those of the same number that it met before.
-REMEMBERED_PARTS = 300_000
-#: Characters of texts that are encoded together; bounds the lists of parts in memory.
-CHARS_AT_ONCE = 1 << 21
+#: How a byte-level tokenizer splits a text into words before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -44,67 +33,24 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids.
+@lru_cache(maxsize=1)
+def fast_encoder(content: str) -> Callable[[str | None], bytes]:
+    """A function from a text to its ids, as little-endian unsigned 32-bit numbers.
 
-    ``encode_words`` gives the ids of distinct words, written in the vocabulary's letters. The ids
-    of text parts are remembered. Special tokens written in a text become their own ids.
+    The vocabulary is run by tiktoken, which needs the ids in the order of their merges. Special
+    tokens written in a text become their own ids, and null counts as empty.
     """
-
-    def __init__(self, content: str, encode_words: Callable[[set[str]], dict[str, bytes]]):
-        from tokenizers import Tokenizer
-
-        added = {t["content"]: t["id"] for t in json.loads(content)["added_tokens"]}
-        self.special = {text: np.uint32(i).tobytes() for text, i in added.items()}
-        self.split = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
-        self.letters = {byte: letter for letter, byte in byte_letters().items()}
-        self.split_words = Tokenizer.from_str(content).pre_tokenizer.pre_tokenize_str
-        self.encode_words = encode_words
-        self.known: dict[str, bytes] = dict(self.special)
-        self.before: dict[str, bytes] = {}
-
-    def _words(self, part: str) -> list[str]:
-        if WORD.fullmatch(part):
-            return [part.encode().decode("latin-1").translate(self.letters)]
-        return [word for word, _ in self.split_words(part)]
-
-    def _parts(self, text: str) -> list[str]:
-        if not self.split.search(text):
-            return PART.findall(text)
-        out = []
-        for piece in self.split.split(text):
-            out += [piece] if piece in self.special else PART.findall(piece)
-        return out
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; null counts as empty."""
-        waiting, size = [], 0
-        for text in texts:
-            waiting.append(self._parts(text or ""))
-            size += len(text or "")
-            if size >= CHARS_AT_ONCE:
-                yield from self._encoded(waiting)
-                waiting, size = [], 0
-        yield from self._encoded(waiting)
-
-    def _encoded(self, split_texts: list[list[str]]) -> Iterator[bytes]:
-        if len(self.known) > REMEMBERED_PARTS:
-            self.before, self.known = self.known, dict(self.special)
-        missing = set().union(*split_texts).difference(self.known)
-        self.known.update((part, self.before[part]) for part in missing & self.before.keys())
-        words = {part: self._words(part) for part in missing - self.before.keys()}
-        ids = self.encode_words(set().union(*words.values()))
-        self.known.update((part, b"".join(map(ids.__getitem__, own))) for part, own in words.items())
-        for parts in split_texts:
-            yield b"".join(map(self.known.__getitem__, parts))
-
-
-def library_encoder(content: str) -> TextEncoder:
-    """An encoder whose words are encoded by the tokenizers library."""
-    from tokenizers import Tokenizer
-
-    model = Tokenizer.from_str(content).model
-    return TextEncoder(content, lambda words: {word: np.array([token.id for token in model.tokenize(word)], "<u4").tobytes() for word in words})
+    import tiktoken
+
+    spec, letters = json.loads(content), byte_letters()
+    vocabulary = spec["model"]["vocab"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the vocabulary's ids must follow the order of its merges")
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    encoding = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
 
 
 def texts_of(column: pa.Array) -> Iterator[str | None]:
