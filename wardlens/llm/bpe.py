@@ -163,8 +163,9 @@ class TextEncoder:
         return (b"".join(map(self.known.__getitem__, parts)) for parts in group)
 
 
+@lru_cache(maxsize=1)
 def prefix_encoder(content: str) -> TextEncoder:
-    """The encoder of a tokenizer file."""
+    """The encoder of a tokenizer file. A worker keeps it from task to task."""
     return TextEncoder(content)
 
 
