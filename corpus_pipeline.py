@@ -1,7 +1,8 @@
 """From raw documents to training sequences, stage by stage.
 
 Each stage takes (spark, docs, folder) and gets what the stage before it kept, written as Parquet
-and read again. All but the last return the columns of ``docs``.
+and read again. So it first deletes what earlier stages saved on their way. All but the last return
+the columns of ``docs``.
 """
 
 from __future__ import annotations
@@ -10,34 +11,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm import line_dedup, near_dedup, packing, private_data, quality_rules
-from wardlens.llm.text import saved
+from wardlens.llm.text import checked_broadcast, release_saved, saved
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the fixed checks or the rules learned from the folder's labels reject."""
+    release_saved(spark)
     judged, _ = quality_rules.judge(docs, spark.read.parquet(f"{folder}/labels.parquet"), carry=docs.columns)
     return judged.where("kept").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove long lines that five documents share, except in the last document that has them."""
+    release_saved(spark)
     return line_dedup.drop_repeated_lines(docs).select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    release_saved(spark)
     groups = near_dedup.near_groups(docs, words=3, max_bits=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = saved(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
+    return docs.join(checked_broadcast(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data and secrets by surrogates."""
+    release_saved(spark)
     key = spark.conf.get("spark.wardlens.surrogateKey", private_data.EXAMPLE_KEY)
     return private_data.replace_private_data(docs, key).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The pieces of all documents in sequences of 1024 tokens, with their token ids."""
+    release_saved(spark)
     return packing.pack_documents(docs)
 
 
@@ -54,5 +61,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's documents."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = saved(stage(spark, docs, folder), name.replace(" ", "-"), keep=True)
     return docs

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.tokens import byte_letters, texts_of, tokenizer_json
+from wardlens.llm.tokens import byte_letters, small_batches, texts_of, tokenizer_json
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
@@ -25,11 +25,11 @@ WORD = re.compile(rf" ?[{LATIN}]+(?!\w)")
 #: last one if it belongs to the next word.
 PART = re.compile(rf"{WORD.pattern}| ?[^{SPACE}]+|(?<![{SPACE}])[\t\n](?=[^{SPACE}])|[{SPACE}]+(?= [^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
 #: A worker remembers the ids of this many parts, and those of the same number that it met before.
-REMEMBERED_PARTS = 300_000
+REMEMBERED_PARTS = 200_000
 #: Characters of texts that are encoded together; bounds the lists of parts in memory.
 CHARS_AT_ONCE = 1 << 21
 #: Token pairs whose answer a worker remembers; it starts anew when they are more.
-REMEMBERED_PAIRS = 300_000
+REMEMBERED_PAIRS = 200_000
 
 
 class PrefixBpe:
@@ -191,7 +191,7 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = prefix_encoder(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = pa.array(encoder.encode(texts_of(batch["text"])), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 

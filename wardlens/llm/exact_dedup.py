@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.text import saved, whole_text, without_spaces
+from wardlens.llm.text import checked_broadcast, saved, whole_text, without_spaces
 
 #: Repeated prefix hashes are broadcast (16 bytes each) up to this number; beyond it they are joined by shuffle.
 BROADCAST_PREFIXES = 2_000_000
@@ -39,9 +39,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     by_prefix = saved(lengths, "text-prefixes")
     shared_lengths = by_prefix.groupBy("length").agg(F.sum("n").alias("rows")).where("rows > 1").select("length")
     repeated = saved(by_prefix.where("n > 1").join(shared_lengths, "length", "left_semi").select("prefix", F.lit(True).alias("repeated")), "repeated-prefixes")
-    side = F.broadcast(repeated) if repeated.count() <= BROADCAST_PREFIXES else repeated
     hashed = saved(
-        rows.join(side, "prefix", "left").select(
+        rows.join(checked_broadcast(repeated, BROADCAST_PREFIXES), "prefix", "left").select(
             "doc_id", "carried", "chars", F.when(F.col("repeated"), F.unhex(F.sha2("bare", 256))).alias("digest")
         ),
         "text-hashes",

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.text import SPACES, lower_ascii, saved, whole_text
+from wardlens.llm.text import SPACES, checked_broadcast, lower_ascii, saved, whole_text
 
 
 class LineRuns:
@@ -78,8 +78,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         runs.add(batch.select("line", "id"))
     common = saved(runs.common(), "common-lines")
 
-    dropped = saved(occurrences.join(common, "line").where("id < last_id").select("row", "at"), "dropped-lines")
-    dropped = dropped.groupBy("row").agg(F.collect_set(F.col("at") + 1).alias("dropped"))
+    dropped = occurrences.join(common, "line").where("id < last_id").groupBy("row").agg(F.collect_set(F.col("at") + 1).alias("dropped"))
+    dropped = checked_broadcast(saved(dropped, "dropped-lines"))
     # The text travels once, as its lines.
     rest = [F.lit(None).cast("string").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     packed = docs.select(F.struct(*rest).alias("doc"), row.alias("row"), lines.alias("lines"))

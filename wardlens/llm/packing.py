@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.text import saved
-from wardlens.llm.tokens import fast_encoder, texts_of, tokenizer_json
+from wardlens.llm.tokens import fast_encoder, small_batches, texts_of, tokenizer_json
 from wardlens.operators.joins import attach_group_stats
 
 END = np.uint32(0).tobytes()
@@ -97,7 +97,7 @@ def _tokenized(docs: DataFrame, id_col: str, text_col: str, source_col: str, tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, sent = fast_encoder(shared.value), {}
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encode(text) + END for text in texts_of(batch["text"])]
             begins = []
             for source, x in zip(batch["source"].to_pylist(), ids):

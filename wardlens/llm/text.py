@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.session import scratch_path
@@ -35,12 +35,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+#: Folders that ``saved`` wrote in this process and ``release_saved`` may delete.
+_released_later: list[str] = []
+
+
+def saved(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """``df`` written to the shared scratch folder and read back.
 
     Later steps read the files instead of computing the rows again, also after an executor is
-    lost, and Spark knows the table's true size when it chooses a join.
+    lost, and Spark knows the table's true size when it chooses a join. The files stay until
+    ``release_saved``, or for good with ``keep``.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    if not keep:
+        _released_later.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_saved(spark: SparkSession) -> None:
+    """Delete what ``saved`` wrote so far. DataFrames that still read it can't be used afterwards."""
+    while _released_later:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_released_later.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows; a larger one is joined by shuffle."""
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -53,6 +53,13 @@ def fast_encoder(content: str) -> Callable[[str | None], bytes]:
     return lambda text: encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of ``rows`` rows, so that a task holds the ids of few texts at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def texts_of(column: pa.Array) -> Iterator[str | None]:
     """The column's texts one by one, so that only one is held as a Python string."""
     return (value.as_py() for value in column)
