@@ -20,7 +20,7 @@ def test_forest_ignores_input_partitioning(spark, sf001):
     assert a.forest.featureImportances.toArray().tolist() == b.forest.featureImportances.toArray().tolist()
     test = split.where(F.col("is_test"))
     sa = a.score(test, "s").select("encounter_id", "s")
-    sb = b.score(test.repartition(2), "s", rows=test.count()).select("encounter_id", "s")
+    sb = b.score(test.repartition(2), "s").select("encounter_id", "s")
     assert sorted(sa.collect()) == sorted(sb.collect())
 
 
@@ -67,3 +67,23 @@ def test_saved_model_scores_the_same(spark, sf001):
     a = fitted.score(test, "s").select("encounter_id", "s").collect()
     b = loaded.score(test, "s").select("encounter_id", "s").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_fit_rows_are_the_same_under_any_layout(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "encounter_id")
+    a, b = (mdl.fit_rows(rows.repartition(n), 5_000).collect() for n in (3, 11))
+    assert sorted(a) == sorted(b) and 4_500 < len(a) < 5_500
+    assert mdl.fit_rows(rows, 50_000).count() == 20_000
+
+
+def test_saved_forest_scores_like_the_trained_one(spark, sf001):
+    saved, fresh = jobs.saved_forest_scores(spark, sf001), jobs.pending_risk_scores(spark, sf001)
+    assert sorted(map(str, saved.collect())) == sorted(map(str, fresh.collect()))
+    per_key = saved.groupBy("encounter_id").agg(F.count_distinct("predicted_readmit_risk").alias("n"))
+    assert per_key.where("n > 1").isEmpty()
+
+
+def test_forest_tiers_add_up(spark, sf001):
+    rows = jobs.forest_tier_mix(spark, sf001).collect()
+    assert len(rows) % 3 == 0
+    assert sum(r["encounters"] for r in rows) == read_encounters(spark, sf001).count()

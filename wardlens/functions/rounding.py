@@ -57,28 +57,15 @@ def round_mean(total_units: Column, count: Column, unit_scale: int, places: int)
 def round_mean_of_ratios(terms: list[tuple[Column, Column]], places: int, mult: int = 1) -> Column:
     """Unweighted mean of up to len(terms) ratios num/den, rounded exactly; null terms skipped.
 
-    A term is skipped when its numerator or denominator is null. The sum of fractions is kept
-    as one integer fraction, so the result is the correctly rounded mean.
+    A term is skipped when its numerator or denominator is null. Each ratio is kept to 18 decimal
+    places, so counts may have up to 18 digits, and their mean is first rounded to 15 places: that
+    brings back exact halves, which then round away from zero.
     """
-    nums: list[Column] = []
-    dens: list[Column] = []
-    used: list[Column] = []
+    total, used = F.lit(0).cast("decimal(38,18)"), F.lit(0)
     for num, den in terms:
         ok = num.isNotNull() & den.isNotNull() & (den > 0)
-        nums.append(F.when(ok, num).otherwise(F.lit(0)).cast(_WIDE))
-        dens.append(F.when(ok, den).otherwise(F.lit(1)).cast(_WIDE))
-        used.append(F.when(ok, F.lit(1)).otherwise(F.lit(0)))
-    k = used[0]
-    for u in used[1:]:
-        k = k + u
-    total_den = dens[0]
-    for d in dens[1:]:
-        total_den = (total_den * d).cast(_WIDE)
-    total_num = F.lit(0).cast(_WIDE)
-    for i, n in enumerate(nums):
-        part = n
-        for j, d in enumerate(dens):
-            if j != i:
-                part = (part * d).cast(_WIDE)
-        total_num = (total_num + part).cast(_WIDE)
-    return F.when(k > 0, round_ratio(total_num, (total_den * k).cast(_WIDE), places, mult))
+        ratio = (num.cast("decimal(18,0)") * mult).cast("decimal(20,0)") / den.cast("decimal(18,0)")
+        total = (total + F.when(ok, ratio).otherwise(F.lit(0))).cast("decimal(38,18)")
+        used = used + ok.cast("int")
+    mean = (total / used.cast("decimal(4,0)")).cast("decimal(38,15)")
+    return F.when(used > 0, F.round(mean, places).cast("double"))

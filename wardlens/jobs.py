@@ -8,7 +8,6 @@ trained once per session and data folder and then reused by every job that needs
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +43,21 @@ from wardlens.sources import csv_lines, files
 TIER_LEVELS = [t for t, _ in RISK_TIERS]
 
 _lock = threading.Lock()
-_trained: dict[tuple[str, str], runs.TrainedRun] = {}
+_trained: dict[tuple[str, ...], runs.TrainedRun] = {}
+
+
+def _table_version(spark: SparkSession, path: str) -> str:
+    """Size and time of a stored table, which change when it is replaced."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place)
+    return f"{status.getLen()}:{status.getModificationTime()}"
 
 
 def trained_run(spark: SparkSession, data_dir: str) -> runs.TrainedRun:
     """The forest fitted on the folder's encounters (300 trees, depth 8, seed 42), fitted once
-    per session and folder and saved under the checkpoint folder for later scoring."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    per session and folder and saved under the checkpoint folder for later scoring. When the
+    folder's encounters are replaced, the next job fits a new forest."""
+    key = (spark.sparkContext.applicationId, data_dir, _table_version(spark, f"{data_dir}/encounters.parquet"))
     with _lock:
         if key not in _trained:
             _trained[key] = runs.train_risk_model(
@@ -246,9 +253,9 @@ def pending_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def followup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk pending encounters, numbered by score within each department for follow-up calls."""
-    df = distinct_encounters(read_pending(spark, data_dir))
+    df = read_pending(spark, data_dir)
     scored = df.select("department", KEY, "patient_id", _logistic_score().alias("readmit_score"))
-    high = scored.where(F.col("readmit_score") > F.lit(0.66))
+    high = distinct_encounters(scored.where(F.col("readmit_score") > F.lit(0.66)))
     ranked = reports.number_within_groups(high, "department", "readmit_score", KEY, "priority")
     return ranked.select("department", KEY, "patient_id", "readmit_score", "priority").orderBy(
         F.col("department").asc_nulls_first(), "priority"
@@ -256,10 +263,10 @@ def followup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logistic_eval_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = distinct_encounters(read_encounters(spark, data_dir))
+    df = read_encounters(spark, data_dir)
     raw = _logistic_score()
     return (
-        df.select(KEY, LABEL, raw.alias("_raw"))
+        distinct_encounters(df.select(KEY, LABEL, raw.alias("_raw")))
         .where(F.col(LABEL).isNotNull() & F.col("_raw").isNotNull())
         .withColumn("score", F.round("_raw", 6))
         .withColumn("predicted", (F.col("_raw") > F.lit(0.5)).cast("int"))
@@ -308,23 +315,21 @@ def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 train and test split of labelled encounters that keeps class shares."""
-    split = sampling.stratified_split(read_encounters(spark, data_dir))
+    split = sampling.stratified_split(read_encounters(spark, data_dir).select(KEY, LABEL))
     return split.select(KEY, LABEL, "is_test")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights over the training side of the split."""
-    return sampling.class_weights(sampling.stratified_split(read_encounters(spark, data_dir)))
+    return sampling.class_weights(sampling.stratified_split(read_encounters(spark, data_dir).select(KEY, LABEL)))
 
 
 # Sources and sinks -----------------------------------------------------------------------------
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered CSV lines, spread over the cores when few, since each is split and checked
-    field by field."""
-    lines = read_csv_lines(spark, data_dir)
-    return spread_over_cores(lines, lines.count())
+    """The delivered CSV lines, spread over the cores, since each is split and checked field by field."""
+    return spread_over_cores(read_csv_lines(spark, data_dir))
 
 
 def csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,7 +429,8 @@ def importance_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest risk and tier of pending encounters; the scored table is written and read back."""
-    scored = runs.score_pending(trained_run(spark, data_dir), read_pending(spark, data_dir))
+    run = trained_run(spark, data_dir)
+    scored = runs.score_pending(run.model, profiling.group_medians(run.source), read_pending(spark, data_dir))
     out = scratch_path(spark, "pending_scored")
     scored.select(KEY, "patient_id", "predicted_readmit_risk", "risk_tier").write.mode(
         "overwrite"
@@ -439,3 +445,24 @@ def readmission_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, run.source, scratch_path(spark, "risk_run"), run=run
     )
     return result.scored
+
+
+def scored_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's scored table, exported as CSV and read back with its declared types."""
+    return readmission_risk_run(spark, data_dir)
+
+
+def forest_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of each forest risk tier per department and branch, for the dashboard."""
+    return reports.grouped_tier_shares(readmission_risk_run(spark, data_dir), ["department", "branch"], TIER_LEVELS)
+
+
+def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending encounters scored from the saved forest and medians alone, as a later run does."""
+    run = trained_run(spark, data_dir)
+    medians_path = runs.save_medians(run)
+    model = mdl.ReadmissionModel.load(run.model_path)
+    scored = runs.score_pending(model, spark.read.parquet(medians_path), read_pending(spark, data_dir))
+    out = scratch_path(spark, "pending_scored")
+    scored.select(KEY, "patient_id", "predicted_readmit_risk", "risk_tier").write.parquet(out)
+    return spark.read.parquet(out)

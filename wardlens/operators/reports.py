@@ -371,3 +371,16 @@ def tier_mix(
     ]
     out = sums.select(by, F.inline(F.array(*rows)))
     return out.orderBy(F.col(by).asc_nulls_first(), "_order").drop("_order")
+
+
+def grouped_tier_shares(scored: DataFrame, by: list[str], levels: list[str], tier: str = "risk_tier") -> DataFrame:
+    """Rows of each tier per group, all rows of the group, and 100 × their unrounded quotient.
+
+    Every tier is shown, with 0 when empty. Rows without a tier count only in the group's rows.
+    """
+    counts = [F.count_if(F.col(tier) == F.lit(v)).alias(f"_n{i}") for i, v in enumerate(levels)]
+    sums = scored.groupBy(*by).agg(*counts, F.count(F.lit(1)).alias("group_encounters"))
+    tiers = [F.struct(F.lit(v).alias(tier), F.col(f"_n{i}").alias("encounters")) for i, v in enumerate(levels)]
+    rows = sums.select(*by, "group_encounters", F.inline(F.array(*tiers)))
+    share = (F.col("encounters") * 100.0 / F.col("group_encounters")).alias("share_pct")
+    return rows.select(*by, tier, "encounters", "group_encounters", share)

@@ -26,7 +26,7 @@ from wardlens.plans.model import (
     add_risk_tier,
     fit_readmission_model,
 )
-from wardlens.schema import KEY, LABEL, RISK_TIERS
+from wardlens.schema import CATEGORICAL_INPUTS, KEY, LABEL, NUMERIC_INPUTS, RISK_TIERS
 from wardlens.sources.csv_lines import loaded_rows, quarantined_lines, typed_lines
 from wardlens.sources.files import read_csv, save_table, write_csv
 
@@ -79,8 +79,8 @@ def train_risk_model(
     With ``model_path`` the fitted model is also written there, so later scoring jobs (or
     another application) can load it with ``ReadmissionModel.load`` instead of training again.
     """
-    features = engineered_features(df).persist()
-    split = stratified_split(features, seed=seed).persist()
+    features = engineered_features(df)
+    split = stratified_split(features.select(KEY, LABEL, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS), seed=seed)
     model = fit_readmission_model(split, params=params)
     if model_path is not None:
         model.save(model_path)
@@ -99,12 +99,14 @@ def evaluation(scored_test: DataFrame) -> DataFrame:
 
     The three one-row aggregates are computed separately and combined on the driver.
     """
+    scored_test = scored_test.persist()
     auc = roc_auc(scored_test, "score").first()
     summary = binary_summary(scored_test).first()
     counts = scored_test.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(F.col(LABEL) == 1).alias("test_positives"),
     ).first()
+    scored_test.unpersist()
     row = (
         int(counts["test_rows"]),
         int(counts["test_positives"]),
@@ -152,10 +154,10 @@ def readmission_risk_run(
     back from the written folders.
     """
     run = run or train_risk_model(encounters)
-    tested = test_scores(run).persist()
+    tested = test_scores(run).checkpoint()
     metrics = evaluation(tested)
     report = class_report(tested)
-    scored = run.model.score(run.features, "predicted_readmit_risk", rows=run.features.count())
+    scored = run.model.score(run.features, "predicted_readmit_risk")
     scored = add_risk_tier(scored, "predicted_readmit_risk")
     scored_path = f"{out_dir.rstrip('/')}/scored"
     write_csv(scored, scored_path)
@@ -176,16 +178,21 @@ def readmission_risk_run(
     )
 
 
+def save_medians(run: TrainedRun, by: str = "department") -> str:
+    """Write the medians that scoring fills gaps with beside the saved model; returns their path."""
+    path = f"{run.model_path}_medians"
+    profiling.group_medians(run.source, by=by).write.mode("overwrite").parquet(path)
+    return path
+
+
 def score_pending(
-    run: TrainedRun, pending: DataFrame, by: str = "department"
+    model: ReadmissionModel, medians: DataFrame, pending: DataFrame, by: str = "department"
 ) -> DataFrame:
     """Forest risk and tier of recent encounters, imputed with the training table's medians.
 
-    Null ``bmi`` and ``satisfaction_score`` take the median of the same department in the
-    encounters the model was trained from; other rows keep their nulls. Unseen levels encode as
+    Null ``bmi`` and ``satisfaction_score`` take the same department's value of ``medians``; other rows keep their nulls. Unseen levels encode as
     zeros. Copies of a row get equal scores.
     """
-    medians = profiling.group_medians(run.source, by=by)
     filled = attach_group_stats(pending, medians, [by])
     filled = filled.withColumns(
         {
@@ -195,7 +202,7 @@ def score_pending(
             ),
         }
     ).drop("bmi_median", "satisfaction_median")
-    scored = run.model.score(filled, "predicted_readmit_risk", rows=pending.count())
+    scored = model.score(filled, "predicted_readmit_risk")
     return add_risk_tier(scored, "predicted_readmit_risk")
 
 
@@ -219,7 +226,8 @@ def sql_cleaning_run(
     1. Lines are parsed and converted; loaded rows replace ``<database>.<table>`` and the rest
        (headers, empty and unconvertible lines, with a reason) replace
        ``<database>.<table>_quarantine``.
-    2. The null audit counts missing ``bmi`` and ``satisfaction_score`` of the stored rows.
+    2. The null audit counts missing ``bmi`` and ``satisfaction_score`` of the stored rows and is
+       saved as ``<database>.<table>_null_audit``, so it keeps the counts from before the fill.
     3. Missing ``bmi`` becomes the exactly rounded department mean; the filled rows are
        checkpointed and then replace the stored table.
     4. The six reports run on the stored table and are saved beside it as
@@ -229,8 +237,7 @@ def sql_cleaning_run(
     stored = save_table(spark, loaded_rows(status), database, table, location)
     quarantine = save_table(spark, quarantined_lines(status), database, f"{table}_quarantine")
     status.unpersist()
-    audit = profiling.null_audit(stored).persist()
-    audit.count()
+    audit = save_table(spark, profiling.null_audit(stored), database, f"{table}_null_audit")
     filled = impute_group_mean(stored, "bmi", "department").checkpoint()
     stored = save_table(spark, filled, database, table)
     report_set = {

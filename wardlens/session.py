@@ -46,7 +46,8 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, registering a fresh one if none is set."""
+    """The shared checkpoint folder of the session. Only a local session may leave it unset and
+    gets a fresh temporary folder; on a cluster other machines could not read that."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -54,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
     return sc.getCheckpointDir()

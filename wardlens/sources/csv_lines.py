@@ -1,8 +1,8 @@
 """Typed loading of delivered CSV lines, with a field-level conformance report.
 
 The raw files arrive as one row per line (file name, line number, text). Parsing stays in Spark
-expressions: a possessive regular expression splits a line at commas outside double quotes, a
-quoted field loses its quotes and has doubled quotes collapsed, and each field is checked and
+expressions: a possessive regular expression reads a line field by field, a field
+that is wholly in double quotes loses its quotes and has doubled quotes collapsed, and each field is checked and
 converted with a pattern test plus ``try_cast``. Every line is handled on its own, so the work
 spreads over all partitions of the line table with no shuffle.
 
@@ -27,24 +27,29 @@ from pyspark.sql import types as T
 
 from wardlens.schema import CSV_HEADER, DECLARED_COLUMNS, DECLARED_FIELDS, TEXT_LIMITS
 
-_SPLIT = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field after its comma: in double quotes, where a quote is doubled, or up to the next comma.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _QUOTED = '(?s)^".*"$'
-_INTEGER = r"^[+-]?[0-9]+(\.0)?$"
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^[+-]?[0-9]+(\.0)?\z"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+# ``NaN`` marks a missing number. In a date field it stops the line from loading, but as a marker of
+# a missing value it is no breach of the declared type to report.
+_NAN_DATE = "nan_date"
 
 N_FIELDS = len(DECLARED_FIELDS)
 
 
 def clean_line(line: Column) -> Column:
     """The line without one trailing carriage return and one leading byte order mark."""
-    no_cr = F.regexp_replace(line, "\\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.regexp_replace(no_cr, "^\\x{FEFF}", "")
 
 
 def split_fields(text: Column) -> Column:
     """The unquoted fields of one CSV line as an array of strings."""
-    raw = F.split(text, _SPLIT, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
 
     def unquote(f: Column) -> Column:
         inner = F.substring(f, 2, F.greatest(F.length(f) - 2, F.lit(0)))
@@ -82,8 +87,8 @@ def _convert(field: Column, name: str, dtype: T.DataType) -> tuple[Column, Colum
     if isinstance(dtype, T.DateType):
         ok_shape = field.rlike(_DATE)
         value = F.when(ok_shape, field.try_cast("date"))
-        problem = F.when(~missing & value.isNull(), F.lit("bad_type"))
-        return F.when(~missing, value), problem
+        problem = F.when(field == "NaN", F.lit(_NAN_DATE)).when(~empty & value.isNull(), F.lit("bad_type"))
+        return value, problem
     if isinstance(dtype, T.DecimalType):
         ok_shape = field.rlike(_NUMBER)
         value = F.when(ok_shape, field.try_cast(dtype))
@@ -168,7 +173,9 @@ def conformance_report(lines: DataFrame) -> DataFrame:
             F.lit("field_count").alias("problem"),
         )
     )
-    found = F.when(F.col("n_fields") != N_FIELDS, count_problem).otherwise(F.col("problems"))
+    found = F.when(F.col("n_fields") != N_FIELDS, count_problem).otherwise(
+        F.filter("problems", lambda p: p["problem"] != F.lit(_NAN_DATE))
+    )
     return converted.select("file_name", "line_no", F.explode(found).alias("p")).select(
         "file_name", "line_no", "p.column_name", "p.value", "p.problem"
     )
