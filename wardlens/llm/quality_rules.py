@@ -20,15 +20,15 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 #: What the learner may set thresholds on: shares, so that a rule means the same for every length.
 SHARES = {
-    "symbol_share": "n_symbols / n_words",
-    "capital_share": "n_capitals / word_chars",
-    "mark_share": "n_marks / n_words",
-    "digit_share": "n_digits / word_chars",
-    "word_length": "word_chars / n_words",
-    "repeat_share": "n_repeat_words / n_words",
-    "line_repeat_share": "n_dup_lines / n_lines",
-    "line_words": "n_words / n_lines",
-    "distinct_share": "n_distinct_words / n_words",
+    "symbol_share": "try_divide(n_symbols, n_words)",
+    "capital_share": "try_divide(n_capitals, word_chars)",
+    "mark_share": "try_divide(n_marks, n_words)",
+    "digit_share": "try_divide(n_digits, word_chars)",
+    "word_length": "try_divide(word_chars, n_words)",
+    "repeat_share": "try_divide(n_repeat_words, n_words)",
+    "line_repeat_share": "try_divide(n_dup_lines, n_lines)",
+    "line_words": "try_divide(n_words, n_lines)",
+    "distinct_share": "try_divide(n_distinct_words, n_words)",
 }
 
 
