@@ -12,20 +12,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.text import saved
-
 WORD = re.compile(r"\w+")
 #: Labelled texts that become examples, chosen by a hash of their id; bounds the index.
 MAX_EXAMPLES = 20_000
-#: Terms of the index at most.
-MAX_TERMS = 512
-#: A term's least ``evidence``: chance alone reaches it once in about 30,000 terms.
-MIN_EVIDENCE = 4.0
-#: A term must be in so many times the share of toxic texts than of others.
-MIN_LIFT = 4
-#: Stands for every text among the terms; no word is empty.
-ALL_TEXTS = ""
-BLOCK = 128
+#: The most frequent words are kept as a full table of weights, all others as lists of the examples that have them.
+FULL_COLUMNS = 256
+#: ``evidence`` at which a word weighs twice its usual weight; the extra weight grows with its cube,
+#: so that a few telling words count in a long text.
+DOUBLE_WEIGHT = 2.0
 
 
 def term_counts(text: str | None) -> Counter[str]:
@@ -33,130 +27,161 @@ def term_counts(text: str | None) -> Counter[str]:
     return Counter(WORD.findall((text or "").lower()))
 
 
-def evidence(a, n, b, m, log, sqrt):
-    """How clearly ``a`` of ``n`` toxic texts differ from ``b`` of ``m`` others: the signed root of the
-    likelihood-ratio statistic. Works on arrays and on Spark columns, with their ``log`` and ``sqrt``."""
-    a, b, share = a + 0.01, b + 0.01, (a + b + 0.02) / (n + m + 0.04)
-    n, m = n + 0.02, m + 0.02
-    ratio = a * log(a / (n * share)) + (n - a) * log((n - a) / (n * (1 - share))) + b * log(b / (m * share)) + (m - b) * log((m - b) / (m * (1 - share)))
-    return sqrt(2 * (ratio + 1e-9)) * (2 * (a / n > b / m).astype("int") - 1)
+def term_keys(counts: Counter[str]) -> np.ndarray:
+    """The 64-bit hash that stands for each word."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts))
 
 
-def telling_terms(examples: DataFrame) -> list[str]:
-    """The words with the clearest evidence of being likelier in toxic texts, at most ``MAX_TERMS``.
+def places(terms: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key is in the sorted ``terms``, or their number if it is not there."""
+    at = np.searchsorted(terms, keys)
+    return np.where(np.append(terms, np.uint64(0))[at] == keys, at, len(terms)) if len(terms) else at
 
-    Texts count once per family, which is the word with the smallest hash in them. Copies and near
-    copies nearly always share it, so a word does not become telling because one toxic text was
-    copied many times.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                terms = [ALL_TEXTS, *term_counts(text.as_py())]
-                family = min(xxhash.xxh64_intdigest(t) for t in terms[1:] or terms) >> 1
-                columns = [pa.array(terms, pa.string()), pa.array([family] * len(terms), pa.int64()), pa.array([toxic] * len(terms), pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, ["term", "family", "toxic"])
-
-    seen = examples.select("text", "toxic").mapInArrow(run, "term string, family long, toxic int").distinct()
-    counts = saved(seen.groupBy("term").agg(F.sum("toxic").alias("a"), F.count_if(F.col("toxic") == 0).alias("b")), "term-counts")
-    texts = counts.where(F.col("term") == ALL_TEXTS).first()
-    if texts is None or not texts["a"] or not texts["b"]:
-        return []
-    z = evidence(F.col("a"), texts["a"], F.col("b"), texts["b"], F.log, F.sqrt)
-    likelier = F.col("a") / texts["a"] >= MIN_LIFT * F.col("b") / texts["b"]
-    chosen = counts.where((F.col("term") != ALL_TEXTS) & likelier).select("term", z.alias("z")).where(F.col("z") >= MIN_EVIDENCE)
-    return [r["term"] for r in chosen.orderBy(F.desc("z"), "term").limit(MAX_TERMS).collect()]
+def evidence(a: np.ndarray, n: int, b: np.ndarray, m: int) -> np.ndarray:
+    """How clearly ``a`` of ``n`` toxic texts are more than ``b`` of ``m`` others: the root of the
+    likelihood-ratio statistic, and 0 where they are not more."""
+    a, b, share = a + 0.01, b + 0.01, (a + b + 0.02) / (n + m + 0.04)
+    n, m = n + 0.02, m + 0.02
+    ratio = a * np.log(a / (n * share)) + (n - a) * np.log((n - a) / (n * (1 - share))) + b * np.log(b / (m * share)) + (m - b) * np.log((m - b) / (m * (1 - share)))
+    return np.sqrt(2 * np.maximum(ratio, 0)) * (a / n > b / m)
+
+
+def votes_for_evidence(keys: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which examples count when words are judged: one of each family and label, which is the smallest key in a text."""
+    family = np.full(len(toxic), np.iinfo(np.uint64).max)
+    np.minimum.at(family, owner, keys)
+    voting = np.zeros(len(toxic), bool)
+    voting[np.unique(np.stack((family, toxic.astype(np.uint64))), axis=1, return_index=True)[1]] = True
+    return voting
 
 
 class ExampleIndex:
-    """Labelled examples as TF-IDF vectors, in inverted lists cut into blocks.
+    """Labelled examples as TF-IDF vectors over all their words, in inverted lists.
 
-    Each block knows the largest weight of each term in it. That bounds the cosine of any example
-    in the block, so blocks are searched from the highest bound down, until no bound is above the
-    last neighbour found. The neighbours are exact.
+    A word weighs more the clearer the examples show that it is likelier in toxic texts. No word
+    weighs nothing. The few most frequent words have a full table instead of lists. Their part of
+    a cosine is at most the product of both vectors' lengths over these words, so it is only
+    computed for examples that this bound leaves among the nearest. The neighbours are exact.
     """
 
-    def __init__(self, terms: list[str], counts: np.ndarray, toxic: np.ndarray, ids: list, neighbours: int = 16):
-        self.terms = {t: n for n, t in enumerate(terms)}
-        self.idf = np.log((len(toxic) + 1) / ((counts > 0).sum(0) + 1)) + 1
-        vectors = self._unit(counts)
-        # Like examples share blocks, which makes the bounds tight.
-        order = np.lexsort((*vectors.T, counts.any(1))) if len(terms) else np.arange(len(toxic))
-        order = order[counts[order].any(1)]
-        self.lists, self.toxic, self.ids = vectors[order].T.copy(), toxic[order].astype(float), [ids[i] for i in order]
-        starts = np.arange(0, len(order), BLOCK)
-        self.highest = np.maximum.reduceat(self.lists, starts, axis=1) if len(starts) else np.zeros((len(terms), 0))
-        rest = ~counts.any(1)
-        self.neighbours = neighbours
-        #: Share of toxic examples among those with some term, and among those with none.
-        self.usual = (self.toxic.sum() + 0.5) / (len(order) + 1)
-        self.without_terms = float((toxic[rest].sum() + 0.5) / (rest.sum() + 1)) if rest.any() else 0.0
-        self.answers: dict[tuple, tuple[float, list]] = {}
-
-    def _unit(self, counts: np.ndarray) -> np.ndarray:
-        weights = np.log1p(counts) * self.idf
-        return weights / np.maximum(np.sqrt((weights**2).sum(-1, keepdims=True)), 1e-12)
-
-    def nearest(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, owner: np.ndarray, toxic: np.ndarray, ids: list, terms: np.ndarray, n_docs: int, doc_counts: np.ndarray, neighbours: int = 16):
+        self.terms, self.toxic, self.ids, self.neighbours = terms, toxic.astype(float), ids, neighbours
+        at, n = places(terms, keys), len(toxic)
+        voting = votes_for_evidence(keys, owner, toxic)
+        seen = lambda chosen: np.bincount(at[chosen[owner]], minlength=len(terms))
+        z = evidence(seen(voting & toxic), (voting & toxic).sum(), seen(voting & ~toxic), (voting & ~toxic).sum())
+        # A word that no example has counts as one that a single document has.
+        idf = np.log((n_docs + 1) / (np.append(doc_counts, 1) + 1)) + 1
+        self.weights = idf * (1 + np.append(z / DOUBLE_WEIGHT, 0) ** 3)
+
+        values = np.log1p(counts) * self.weights[at]
+        values /= np.sqrt(np.bincount(owner, values**2, n))[owner]
+        frequent = np.argsort(-np.bincount(at, minlength=len(terms)), kind="stable")[:FULL_COLUMNS]
+        self.column = np.full(len(terms) + 1, -1)
+        self.column[frequent] = np.arange(len(frequent))
+        full = self.column[at] >= 0
+        self.table = np.zeros((n, FULL_COLUMNS))
+        self.table[owner[full], self.column[at[full]]] = values[full]
+        self.table_lengths = np.sqrt((self.table**2).sum(1))
+        order = np.flatnonzero(~full)[np.lexsort((owner[~full], at[~full]))]
+        self.owners, self.values = owner[order], values[order]
+        self.starts = np.searchsorted(at[order], np.arange(len(terms) + 2))
+
+        empty = np.bincount(owner, minlength=n) == 0
+        #: Share of toxic examples among those with words, and among those without.
+        self.usual = float((toxic[~empty].sum() + 0.5) / ((~empty).sum() + 1))
+        self.without_words = float((toxic[empty].sum() + 0.5) / (empty.sum() + 1)) if empty.any() else 0.0
+
+    def nearest(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
         """(examples, cosines) of the nearest examples, nearest first; ties go to the first example."""
-        own = np.flatnonzero(vector)
-        bounds = vector[own] @ self.highest[own]
-        found, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(found) == self.neighbours and bounds[block] < cosines[-1]:
-                break
-            at = np.arange(block * BLOCK, min((block + 1) * BLOCK, self.lists.shape[1]))
-            found, cosines = np.concatenate((found, at)), np.concatenate((cosines, vector[own] @ self.lists[own, at[0] : at[-1] + 1]))
-            best = np.lexsort((found, -cosines))[: self.neighbours]
-            found, cosines = found[best], cosines[best]
-        return found[cosines > 0], cosines[cosines > 0]
+        at = places(self.terms, term_keys(counts))
+        vector = np.log1p(np.fromiter(counts.values(), float, len(counts))) * self.weights[at]
+        vector /= np.sqrt(vector @ vector)
+        column = self.column[at]
+        frequent = np.zeros(FULL_COLUMNS)
+        frequent[column[column >= 0]] = vector[column >= 0]
+        at, vector = at[column < 0], vector[column < 0]
+        starts = self.starts[at]
+        lengths = self.starts[np.minimum(at + 1, len(self.terms))] - starts
+        ends = np.cumsum(lengths)
+        taken = np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)
+        listed = np.bincount(self.owners[taken], self.values[taken] * np.repeat(vector, lengths), len(self.toxic))
+
+        bounds = listed + np.sqrt(frequent @ frequent) * self.table_lengths
+        found = np.arange(len(bounds))
+        if len(bounds) > 4 * self.neighbours:
+            first = np.argpartition(-bounds, 4 * self.neighbours)[: 4 * self.neighbours]
+            least = np.partition(listed[first] + self.table[first] @ frequent, -self.neighbours)[-self.neighbours]
+            found = np.flatnonzero(bounds >= least - 1e-9)
+        # Rounded, so that equal examples tie.
+        cosines = np.round(listed[found] + self.table[found] @ frequent, 12)
+        best = np.lexsort((found, -cosines))[: self.neighbours]
+        best = best[cosines[best] > 0]
+        return found[best], cosines[best]
 
     def score(self, text: str | None) -> tuple[float, list]:
         """(score, examples): the votes, weighted by nearness, with one vote for the usual share."""
         counts = term_counts(text)
-        key = tuple((n, counts[t]) for t, n in self.terms.items() if t in counts)
-        if not key:
-            return self.without_terms, []
-        if key not in self.answers:
-            if len(self.answers) > 100_000:
-                self.answers.clear()
-            vector = np.zeros(len(self.terms))
-            vector[[n for n, _ in key]] = [c for _, c in key]
-            found, cosines = self.nearest(self._unit(vector))
-            votes = 1 / (1.1 - np.minimum(cosines, 1))
-            score = (votes @ self.toxic[found] + self.usual) / (votes.sum() + 1)
-            self.answers[key] = float(score), [{"doc_id": self.ids[i], "toxic": int(self.toxic[i]), "cosine": float(c)} for i, c in zip(found[:3], cosines)]
-        return self.answers[key]
+        if not counts or not len(self.toxic):
+            return self.without_words, []
+        found, cosines = self.nearest(counts)
+        votes = 1 / (1.1 - np.minimum(cosines, 1))
+        score = (votes @ self.toxic[found] + self.usual) / (votes.sum() + 1)
+        return float(score), [{"doc_id": self.ids[i], "toxic": int(self.toxic[i]), "cosine": float(c)} for i, c in zip(found[:3], cosines)]
+
+
+def document_counts(texts: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
+    """(number of texts, how many texts have each term)."""
+    shared = texts.sparkSession.sparkContext.broadcast(terms)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One place more for words that are no terms, and one for the number of texts.
+        counts = np.zeros(len(shared.value) + 2, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                counts[places(shared.value, term_keys(term_counts(text.as_py())))] += 1
+            counts[-1] += len(batch)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["term", "n"])
+
+    sums = texts.mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(terms) + 2, np.int64)
+    counts[sums["term"].to_numpy()] = sums["n"].to_numpy()
+    return int(counts[-1]), counts[:-2]
 
 
 def build_index(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> ExampleIndex:
-    """Index at most ``MAX_EXAMPLES`` labelled texts by the terms that tell toxic ones apart."""
+    """Index at most ``MAX_EXAMPLES`` labelled texts by all their words."""
     chosen = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    examples = saved(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "labelled-examples")
-    terms = telling_terms(examples)
+    examples = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [[c[t] for t in terms] for c in map(term_counts, (t.as_py() for t in batch["text"]))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array([np.array(c, np.int32).tobytes() for c in counts], pa.binary())], ["doc_id", "toxic", "counts"])
+            counts = [term_counts(t.as_py()) for t in batch["text"]]
+            keys = pa.array([term_keys(c).tobytes() for c in counts], pa.binary())
+            numbers = pa.array([np.fromiter(c.values(), np.int32, len(c)).tobytes() for c in counts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], keys, numbers], ["doc_id", "toxic", "keys", "counts"])
 
-    schema = examples.select("doc_id", "toxic", F.lit(b"").alias("counts")).schema
-    rows = examples.mapInArrow(run, schema).orderBy("doc_id").collect()
-    counts = np.array([np.frombuffer(r["counts"], np.int32) for r in rows], np.int32).reshape(len(rows), len(terms))
-    toxic = np.array([r["toxic"] == 1 for r in rows], bool)
-    return ExampleIndex(terms, counts, toxic, [r["doc_id"] for r in rows])
+    schema = examples.select("doc_id", "toxic", F.lit(b"").alias("keys"), F.lit(b"").alias("counts")).schema
+    rows = examples.mapInArrow(run, schema).orderBy("doc_id").toArrow()
+    joined = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+    keys, counts = joined("keys", np.uint64), joined("counts", np.int32)
+    owner = np.repeat(np.arange(len(rows)), [len(k) // 8 for k in rows["keys"].to_pylist()])
+    terms = np.unique(keys)
+    n_docs, doc_counts = document_counts(texts.select("text"), terms) if len(terms) else (0, np.zeros(0, np.int64))
+    return ExampleIndex(keys, counts, owner, rows["toxic"].to_numpy() == 1, rows["doc_id"].to_pylist(), terms, n_docs, doc_counts)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """One row per document: ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.5) and
     ``evidence``, the nearest three examples with their labels and cosines.
 
-    ``labels`` holds the ids to learn from. Only the text of a document enters its score. A text
-    without any telling term, empty and null ones too, scores the share of toxic examples among
-    texts like it. Without labels every score is 0. Repeated rows are scored each for itself.
+    ``labels`` holds the ids to learn from. Only the text of a document enters its score, with
+    all its words. A text without a word, empty and null ones too, scores the share of toxic
+    examples among such texts. Without labels every score is 0. Repeated rows are scored each for itself.
     """
     index = docs.sparkSession.sparkContext.broadcast(build_index(docs, labels, id_col, text_col, label_col))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
