@@ -20,6 +20,8 @@ FULL_COLUMNS = 256
 #: ``evidence`` at which a word weighs twice its usual weight; the extra weight grows with its cube,
 #: so that a few telling words count in a long text.
 DOUBLE_WEIGHT = 2.0
+#: Share of the words of two texts that near copies have in common.
+COPY_SHARE = 0.8
 
 
 def term_counts(text: str | None) -> Counter[str]:
@@ -48,11 +50,26 @@ def evidence(a: np.ndarray, n: int, b: np.ndarray, m: int) -> np.ndarray:
 
 
 def votes_for_evidence(keys: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which examples count when words are judged: one of each family and label, which is the smallest key in a text."""
-    family = np.full(len(toxic), np.iinfo(np.uint64).max)
-    np.minimum.at(family, owner, keys)
-    voting = np.zeros(len(toxic), bool)
-    voting[np.unique(np.stack((family, toxic.astype(np.uint64))), axis=1, return_index=True)[1]] = True
+    """Which examples count when words are judged: all but near copies of an earlier one with the same label.
+
+    Texts that share four min-hashes are compared, and are near copies if they have at least
+    ``COPY_SHARE`` of their words in common. So a word does not become telling because one toxic
+    text was copied many times.
+    """
+    sizes = np.bincount(owner, minlength=len(toxic))
+    filled, starts = np.flatnonzero(sizes), np.cumsum(sizes) - sizes
+    words = lambda i: keys[starts[i] : starts[i] + sizes[i]]
+    voting = np.ones(len(toxic), bool)
+    factors = np.random.default_rng(0).integers(1 << 62, 1 << 63, (4, 4), dtype=np.uint64) | np.uint64(1)
+    for band in factors if len(filled) else ():
+        mixed = ((keys ^ (keys >> np.uint64(31))) * factor for factor in band)
+        marks = [np.minimum.reduceat((x ^ (x >> np.uint64(29))) * band[0], starts[filled]) for x in mixed]
+        first: dict[tuple, int] = {}
+        for i, mark in zip(filled, zip(toxic[filled], *marks)):
+            earlier = first.setdefault(mark, i)
+            if earlier != i and voting[i]:
+                shared = len(np.intersect1d(words(i), words(earlier), assume_unique=True))
+                voting[i] = shared < COPY_SHARE * (sizes[i] + sizes[earlier] - shared)
     return voting
 
 
