@@ -12,11 +12,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.tokens import small_batches
+
 WORD = re.compile(r"\w+")
 #: Labelled texts that become examples, chosen by a hash of their id; bounds the index.
 MAX_EXAMPLES = 20_000
 #: The most frequent words are kept as a full table of weights, all others as lists of the examples that have them.
-FULL_COLUMNS = 256
+FULL_COLUMNS = 512
+#: Texts whose neighbours are searched together.
+TEXTS_AT_ONCE = 64
 #: ``evidence`` at which a word weighs twice its usual weight; the extra weight grows with its cube,
 #: so that a few telling words count in a long text.
 DOUBLE_WEIGHT = 2.0
@@ -77,9 +81,9 @@ class ExampleIndex:
     """Labelled examples as TF-IDF vectors over all their words, in inverted lists.
 
     A word weighs more the clearer the examples show that it is likelier in toxic texts. No word
-    weighs nothing. The few most frequent words have a full table instead of lists. Their part of
-    a cosine is at most the product of both vectors' lengths over these words, so it is only
-    computed for examples that this bound leaves among the nearest. The neighbours are exact.
+    weighs nothing. The most frequent words have a full table instead of lists, which is
+    multiplied with many texts at once in single precision. What that leaves among the nearest is
+    computed again in double precision, so the neighbours don't depend on the other texts.
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, owner: np.ndarray, toxic: np.ndarray, ids: list, terms: np.ndarray, n_docs: int, doc_counts: np.ndarray, neighbours: int = 16):
@@ -98,11 +102,10 @@ class ExampleIndex:
         self.column = np.full(len(terms) + 1, -1)
         self.column[frequent] = np.arange(len(frequent))
         full = self.column[at] >= 0
-        self.table = np.zeros((n, FULL_COLUMNS))
+        self.table = np.zeros((n, FULL_COLUMNS), np.float32)
         self.table[owner[full], self.column[at[full]]] = values[full]
-        self.table_lengths = np.sqrt((self.table**2).sum(1))
         order = np.flatnonzero(~full)[np.lexsort((owner[~full], at[~full]))]
-        self.owners, self.values = owner[order], values[order]
+        self.owners, self.values = owner[order].astype(np.int32), values[order].astype(np.float32)
         self.starts = np.searchsorted(at[order], np.arange(len(terms) + 2))
 
         empty = np.bincount(owner, minlength=n) == 0
@@ -110,8 +113,8 @@ class ExampleIndex:
         self.usual = float((toxic[~empty].sum() + 0.5) / ((~empty).sum() + 1))
         self.without_words = float((toxic[empty].sum() + 0.5) / (empty.sum() + 1)) if empty.any() else 0.0
 
-    def nearest(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the nearest examples, nearest first; ties go to the first example."""
+    def _listed(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The lists' part of the cosine with every example, and the text's weights for the table."""
         at = places(self.terms, term_keys(counts))
         vector = np.log1p(np.fromiter(counts.values(), float, len(counts))) * self.weights[at]
         vector /= np.sqrt(vector @ vector)
@@ -123,29 +126,35 @@ class ExampleIndex:
         lengths = self.starts[np.minimum(at + 1, len(self.terms))] - starts
         ends = np.cumsum(lengths)
         taken = np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)
-        listed = np.bincount(self.owners[taken], self.values[taken] * np.repeat(vector, lengths), len(self.toxic))
-
-        bounds = listed + np.sqrt(frequent @ frequent) * self.table_lengths
-        found = np.arange(len(bounds))
-        if len(bounds) > 4 * self.neighbours:
-            first = np.argpartition(-bounds, 4 * self.neighbours)[: 4 * self.neighbours]
-            least = np.partition(listed[first] + self.table[first] @ frequent, -self.neighbours)[-self.neighbours]
-            found = np.flatnonzero(bounds >= least - 1e-9)
-        # Rounded, so that equal examples tie.
-        cosines = np.round(listed[found] + self.table[found] @ frequent, 12)
-        best = np.lexsort((found, -cosines))[: self.neighbours]
-        best = best[cosines[best] > 0]
-        return found[best], cosines[best]
-
-    def score(self, text: str | None) -> tuple[float, list]:
-        """(score, examples): the votes, weighted by nearness, with one vote for the usual share."""
-        counts = term_counts(text)
-        if not counts or not len(self.toxic):
-            return self.without_words, []
-        found, cosines = self.nearest(counts)
-        votes = 1 / (1.1 - np.minimum(cosines, 1))
-        score = (votes @ self.toxic[found] + self.usual) / (votes.sum() + 1)
-        return float(score), [{"doc_id": self.ids[i], "toxic": int(self.toxic[i]), "cosine": float(c)} for i, c in zip(found[:3], cosines)]
+        return np.bincount(self.owners[taken], self.values[taken] * np.repeat(vector, lengths), len(self.toxic)), frequent
+
+    def nearest(self, texts: list[Counter[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text with words, (examples, cosines) of the nearest examples, nearest first; ties go to the first example."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            parts = [self._listed(c) for c in texts[start : start + TEXTS_AT_ONCE]]
+            tabled = np.array([frequent for _, frequent in parts], np.float32) @ self.table.T
+            for (listed, frequent), rough in zip(parts, tabled):
+                rough, found = rough + listed, np.arange(len(listed))
+                if len(found) > self.neighbours:
+                    found = np.flatnonzero(rough >= np.partition(rough, -self.neighbours)[-self.neighbours] - 1e-5)
+                # Rounded, so that equal examples tie.
+                cosines = np.round(listed[found] + self.table[found].astype(float) @ frequent, 6)
+                best = np.lexsort((found, -cosines))[: self.neighbours]
+                best = best[cosines[best] > 0]
+                yield found[best], cosines[best]
+
+    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list]]:
+        """(score, examples) of each text: the votes, weighted by nearness, with one vote for the usual share."""
+        counts = [term_counts(t) for t in texts]
+        nearest = self.nearest([c for c in counts if c] if len(self.toxic) else [])
+        for own in counts:
+            if not own or not len(self.toxic):
+                yield self.without_words, []
+                continue
+            found, cosines = next(nearest)
+            votes = 1 / (1.1 - np.minimum(cosines, 1))
+            score = (votes @ self.toxic[found] + self.usual) / (votes.sum() + 1)
+            yield float(score), [{"doc_id": self.ids[i], "toxic": int(self.toxic[i]), "cosine": float(c)} for i, c in zip(found[:3], cosines)]
 
 
 def document_counts(texts: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
@@ -207,8 +216,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = index.value
-        for batch in batches:
-            scores, nearest = zip(*(examples.score(t.as_py()) for t in batch["text"])) if len(batch) else ((), ())
+        for batch in small_batches(batches):
+            scores, nearest = zip(*examples.scores(batch["text"].to_pylist())) if len(batch) else ((), ())
             near = pa.list_(pa.struct([("doc_id", batch["doc_id"].type), ("toxic", pa.int32()), ("cosine", pa.float64())]))
             predicted = pa.array([int(s >= 0.5) for s in scores], pa.int32())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64()), predicted, pa.array(nearest, near)], ["doc_id", "score", "predicted", "evidence"])
