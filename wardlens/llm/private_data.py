@@ -28,11 +28,12 @@ LETTER_KINDS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвг
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
+_SECRET = r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key)"
 _TITLE = "|".join(FEMALE_TITLES + MALE_TITLES)
 ENTITY = re.compile(
     rf"""(?P<email>(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
     |(?P<cloud_key>\b(?:AKIA|ASIA)[A-Z0-9]{{16}}\b)
-    |(?P<secret>\b(?:password|passwd|pwd|secret|token|api[_-]?key)["']?\s*[=:]\s*["']?[^\s"']{{6,}})
+    |(?P<secret>{_SECRET}["']?\s*[=:]\s*["']?[^\s"']{{6,}})
     |(?P<hex_key>\b(?=[A-Fa-f]*\d)[A-Fa-f0-9]{{32,64}}\b)
     |(?P<address>(?<![\w.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\w]|\.\d))
     |(?P<ssn>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
@@ -43,7 +44,7 @@ ENTITY = re.compile(
     re.X,
 )
 #: A text without any of these holds no entity and is not searched further.
-HINT = re.compile(rf"[@=\d]|\b(?:{_TITLE})\.? ")
+HINT = re.compile(rf"[@\d]|\b(?:AKIA|ASIA)|{_SECRET}|\b(?:{_TITLE})\.? ")
 
 
 def luhn_valid(digits: str) -> bool:
