@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -21,15 +23,16 @@ GIVEN_NAMES = {
     ("cyrillic", "female"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
     ("cyrillic", "male"): "Андрей Борис Виктор Иван Максим Олег Павел Сергей".split(),
 }
-FEMALE_TITLES = "Mrs Ms Miss Frau Sra Señora Mme Madame Г-жа".split()
-MALE_TITLES = "Mr Herr Sr Señor Monsieur Г-н".split()
-#: Letters that replace each other in other names, so that a surrogate can still be spoken.
-LETTER_KINDS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
+TITLES = "Mrs Ms Miss Mr Dr Prof Professor Frau Herr Sra Señora Sr Señor Dra Mme Madame Monsieur Г-жа Г-н Κα Κυρία Κος Κύριος".split()
+#: Letters that replace each other in other names, so that a surrogate can still be spoken. Letters
+#: of other scripts are replaced within their part of the character table.
+LETTER_KINDS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ"]
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 
-_NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
+_NAME = r"[^\W\d_a-zß-öø-ÿа-џά-ώ][^\W\d_]+"
 _SECRET = r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key)"
-_TITLE = "|".join(FEMALE_TITLES + MALE_TITLES)
+_TITLE = "|".join(TITLES)
+_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 ENTITY = re.compile(
     rf"""(?P<email>(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
     |(?P<cloud_key>\b(?:AKIA|ASIA)[A-Z0-9]{{16}}\b)
@@ -40,11 +43,19 @@ ENTITY = re.compile(
     |(?P<iban>\b[A-Z]{{2}}\d{{2}}(?:\ ?[A-Z0-9]{{4}}){{2,7}}(?:\ ?[A-Z0-9]{{1,3}})?\b)
     |(?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\)\ ?|\d{{3}}[ .-])\d{{3}}[ .-]?\d{{4}}(?!\w)|(?<!\w)\+\d{{1,3}}(?:[ .-]?\(?\d{{1,4}}\)?){{2,5}}(?![\w]))
     |(?P<card>(?<![\w-])\d(?:[ -]?\d){{12,18}}(?![\w-]))
-    |(?P<name>\b(?:{_TITLE})\.?\ {_NAME}(?:\ {_NAME})?)""",
+    |(?P<name>\b(?=[^\W\da-z])(?:(?:(?:{_TITLE})\.?\ )*(?:(?:{_GIVEN})\ )+{_NAME}|(?:(?:{_TITLE})\.?\ )+{_NAME}(?:\ {_NAME})?))""",
     re.X,
 )
 #: A text without any of these holds no entity and is not searched further.
-HINT = re.compile(rf"[@\d]|\b(?:AKIA|ASIA)|{_SECRET}|\b(?:{_TITLE})\.? ")
+HINT = re.compile(rf"[@\d]|\b(?:AKIA|ASIA)|{_SECRET}|\b(?=[^\W\da-z])(?:(?:{_TITLE})\.?|{_GIVEN}) ")
+
+
+@lru_cache(maxsize=1000)
+def letters_near(letter: str) -> str:
+    """The lower-case letters, or letters without case, among the 128 characters around one that ``LETTER_KINDS`` lacks."""
+    first = ord(letter) & ~127
+    near = (chr(c) for c in range(first, first + 128) if unicodedata.category(chr(c)) == unicodedata.category(letter))
+    return "".join(c for c in near if c.isalpha() and c.upper().lower() == c and len(c.upper()) == 1 and not any(c in kind for kind in LETTER_KINDS))
 
 
 def luhn_valid(digits: str) -> bool:
@@ -106,12 +117,13 @@ class Surrogates:
         new = iter(own[:keep] + self.spelled(own[keep:], tweak, [DIGITS], lambda d: fits(own[:keep] + d)))
         return "".join(next(new) if c in DIGITS else c for c in text)
 
-    def _name(self, name: str, gender: str) -> str:
-        for (script, own_gender), names in GIVEN_NAMES.items():
-            if name in names and own_gender == gender:
+    def _name(self, name: str) -> str:
+        for (script, gender), names in GIVEN_NAMES.items():
+            if name in names:
                 return names[self._permuted(names.index(name), len(names), f"{script} {gender}")]
         listed = {n.lower() for names in GIVEN_NAMES.values() for n in names}
-        return self.spelled(name, "name", LETTER_KINDS, lambda n: n in listed)
+        others = sorted({letters_near(c) for c in name.lower() if c.isalpha() and not any(c in kind for kind in LETTER_KINDS)})
+        return self.spelled(name, "name", LETTER_KINDS + others, lambda n: n in listed)
 
     def _key(self, value: str) -> str:
         """A secret of the same characters; a hexadecimal one stays hexadecimal."""
@@ -135,9 +147,7 @@ class Surrogates:
         if kind == "card":
             return self.digits(text, "card", 1, luhn_valid)
         if kind == "name":
-            title, *names = text.split(" ")
-            gender = "female" if title.rstrip(".") in FEMALE_TITLES else "male"
-            return " ".join([title, *(self._name(n, gender) for n in names)])
+            return " ".join(n if n.rstrip(".") in TITLES else self._name(n) for n in text.split(" "))
         if kind == "secret":
             head, value = re.fullmatch(r"""(\w[\w-]*["']?\s*[=:]\s*["']?)(.+)""", text, re.S).groups()
             return head + self._key(value)
@@ -152,11 +162,21 @@ class Surrogates:
         if not HINT.search(text):
             return text, found
 
-        def swap(match: re.Match[str]) -> str:
-            found.append({"kind": match.lastgroup, "surrogate": self.replace(match.lastgroup, match[0])})
+        matches = list(ENTITY.finditer(text))
+        names = {n for m in matches if m.lastgroup == "name" for n in m[0].split(" ") if n.rstrip(".") not in TITLES}
+        mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b") if names else None
+        parts, end = [], 0
+
+        def swap(kind: str, value: str) -> str:
+            found.append({"kind": kind, "surrogate": self.replace(kind, value)})
             return found[-1]["surrogate"]
 
-        return ENTITY.sub(swap, text), found
+        for match in matches:
+            between = text[end : match.start()]
+            parts += [mention.sub(lambda m: swap("name", m[0]), between) if mention else between, swap(match.lastgroup, match[0])]
+            end = match.end()
+        parts.append(mention.sub(lambda m: swap("name", m[0]), text[end:]) if mention else text[end:])
+        return "".join(parts), found
 
 
 def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -164,8 +184,9 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> D
     kind and surrogate of each replaced value, in order.
 
     Found are e-mail and IPv4 addresses, phone, card, bank account and social security numbers,
-    cloud and hexadecimal keys, values after words such as ``password=``, and names after a title. A null text
-    counts as empty. Rows are handled one by one, so nothing is shuffled; equal values get equal
+    cloud and hexadecimal keys, values after words such as ``password=``, and names after a title or
+    that begin with a listed given name. Every other mention of a found name in the same text is
+    replaced too. A null text counts as empty. Rows are handled one by one, so nothing is shuffled; equal values get equal
     surrogates everywhere because the key decides.
     """
     struct = F.struct(*[F.lit(None).cast("string").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
