@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ def term_counts(text: str | None) -> Counter[str]:
     return Counter(WORD.findall((text or "").lower()))
 
 
-def term_keys(counts: Counter[str]) -> np.ndarray:
+def term_keys(counts: Mapping[str, object]) -> np.ndarray:
     """The 64-bit hash that stands for each word."""
     return np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts))
 
@@ -88,7 +88,7 @@ class ExampleIndex:
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, owner: np.ndarray, toxic: np.ndarray, ids: list, terms: np.ndarray, n_docs: int, doc_counts: np.ndarray, neighbours: int = 16):
         self.terms, self.toxic, self.ids, self.neighbours = terms, toxic.astype(float), ids, neighbours
-        at, n = places(terms, keys), len(toxic)
+        at, n = places(terms, keys).astype(np.int32), len(toxic)
         voting = votes_for_evidence(keys, owner, toxic)
         seen = lambda chosen: np.bincount(at[chosen[owner]], minlength=len(terms))
         z = evidence(seen(voting & toxic), (voting & toxic).sum(), seen(voting & ~toxic), (voting & ~toxic).sum())
@@ -96,26 +96,27 @@ class ExampleIndex:
         idf = np.log((n_docs + 1) / (np.append(doc_counts, 1) + 1)) + 1
         self.weights = idf * (1 + np.append(z / DOUBLE_WEIGHT, 0) ** 3)
 
-        values = np.log1p(counts) * self.weights[at]
-        values /= np.sqrt(np.bincount(owner, values**2, n))[owner]
+        values = np.log1p(counts, dtype=float)
+        values *= self.weights[at]
+        lengths = np.sqrt(np.bincount(owner, values**2, n))
+        values = (values / lengths[owner]).astype(np.float32)
         frequent = np.argsort(-np.bincount(at, minlength=len(terms)), kind="stable")[:FULL_COLUMNS]
         self.column = np.full(len(terms) + 1, -1)
         self.column[frequent] = np.arange(len(frequent))
-        full = self.column[at] >= 0
+        full, empty = self.column[at] >= 0, np.bincount(owner, minlength=n) == 0
         self.table = np.zeros((n, FULL_COLUMNS), np.float32)
         self.table[owner[full], self.column[at[full]]] = values[full]
-        order = np.flatnonzero(~full)[np.lexsort((owner[~full], at[~full]))]
-        self.owners, self.values = owner[order].astype(np.int32), values[order].astype(np.float32)
-        self.starts = np.searchsorted(at[order], np.arange(len(terms) + 2))
+        at, owner, values = at[~full], owner[~full], values[~full]
+        order = np.argsort(at, kind="stable")
+        self.owners, self.values = owner[order], values[order]
+        self.starts = np.append(0, np.cumsum(np.bincount(at, minlength=len(terms) + 1)))
 
-        empty = np.bincount(owner, minlength=n) == 0
         #: Share of toxic examples among those with words, and among those without.
         self.usual = float((toxic[~empty].sum() + 0.5) / ((~empty).sum() + 1))
         self.without_words = float((toxic[empty].sum() + 0.5) / (empty.sum() + 1)) if empty.any() else 0.0
 
-    def _listed(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The lists' part of the cosine with every example, and the text's weights for the table."""
-        at = places(self.terms, term_keys(counts))
+    def _listed(self, counts: Counter[str], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists' part of the cosine with every example, and the text's weights for the table; ``at`` has the words' places."""
         vector = np.log1p(np.fromiter(counts.values(), float, len(counts))) * self.weights[at]
         vector /= np.sqrt(vector @ vector)
         column = self.column[at]
@@ -131,7 +132,10 @@ class ExampleIndex:
     def nearest(self, texts: list[Counter[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text with words, (examples, cosines) of the nearest examples, nearest first; ties go to the first example."""
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            parts = [self._listed(c) for c in texts[start : start + TEXTS_AT_ONCE]]
+            some = texts[start : start + TEXTS_AT_ONCE]
+            keys, own = np.unique(np.concatenate([term_keys(c) for c in some]), return_inverse=True)
+            ends = np.cumsum([len(c) for c in some])
+            parts = [self._listed(c, at) for c, at in zip(some, np.split(places(self.terms, keys)[own], ends[:-1]))]
             tabled = np.array([frequent for _, frequent in parts], np.float32) @ self.table.T
             for (listed, frequent), rough in zip(parts, tabled):
                 rough, found = rough + listed, np.arange(len(listed))
@@ -164,9 +168,10 @@ def document_counts(texts: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One place more for words that are no terms, and one for the number of texts.
         counts = np.zeros(len(shared.value) + 2, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                counts[places(shared.value, term_keys(term_counts(text.as_py())))] += 1
+        for batch in small_batches(batches):
+            keys = [term_keys(dict.fromkeys(WORD.findall((text.as_py() or "").lower()))) for text in batch["text"]]
+            found, n = np.unique(np.concatenate(keys), return_counts=True)
+            np.add.at(counts, places(shared.value, found), n)
             counts[-1] += len(batch)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["term", "n"])
@@ -193,12 +198,14 @@ def build_index(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
 
     schema = examples.select("doc_id", "toxic", F.lit(b"").alias("keys"), F.lit(b"").alias("counts")).schema
     rows = examples.mapInArrow(run, schema).orderBy("doc_id").toArrow()
-    joined = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+    joined = lambda name, kind: np.frombuffer(b"".join(v.as_buffer() or b"" for v in rows[name]), kind)
     keys, counts = joined("keys", np.uint64), joined("counts", np.int32)
-    owner = np.repeat(np.arange(len(rows)), [len(k) // 8 for k in rows["keys"].to_pylist()])
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(k.as_buffer()) // 8 for k in rows["keys"]])
+    toxic, ids = rows["toxic"].to_numpy() == 1, rows["doc_id"].to_pylist()
+    del rows
     terms = np.unique(keys)
     n_docs, doc_counts = document_counts(texts.select("text"), terms) if len(terms) else (0, np.zeros(0, np.int64))
-    return ExampleIndex(keys, counts, owner, rows["toxic"].to_numpy() == 1, rows["doc_id"].to_pylist(), terms, n_docs, doc_counts)
+    return ExampleIndex(keys, counts, owner, toxic, ids, terms, n_docs, doc_counts)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
