@@ -116,7 +116,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A document's tokens are its ids and then id 0, so a null or empty text has one token. Sources
     are queues in the order in which their documents are read; a null source is one too. Each
     window of ``window_tokens`` holds every source at its share, to within one token (see
-    ``plan_mixture``). Windows follow each other without a gap, so all sequences but the last are
+    ``plan_mixture``). Inside a window the sources lie one after another, which keeps documents
+    whole, so a single sequence often holds one source only. Windows follow each other without a gap, so all sequences but the last are
     full. Documents are cut only where a window or a sequence ends. Repeated rows are packed each
     for itself. The number of sources must be small, as in a table of mixture shares.
     """

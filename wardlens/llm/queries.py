@@ -77,6 +77,6 @@ def cleaned_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The pieces of all documents in sequences of 1024 tokens that mix the sources evenly."""
+    """The pieces of all documents in sequences of 1024 tokens; every 64 sequences hold the sources at their shares."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
