@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm import bpe, exact_dedup, language_model, line_dedup, near_dedup, packing, private_data, quality_rules, sharding, toxicity
+from wardlens.llm import bpe, collocations, exact_dedup, filter_audit, language_id, language_model, line_dedup, near_dedup, packing, private_data, quality_rules
+from wardlens.llm import sharding, toxicity
 from wardlens.llm.text import whole_text, without_spaces
 
 
@@ -80,3 +81,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in sequences of 1024 tokens; every 64 sequences hold the sources at their shares."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def collocation_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes per language, in every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text, learned from three of four folds."""
+    return language_id.identify_languages(_table(spark, folder, "documents"), held_out=_fold(4) == 2)
