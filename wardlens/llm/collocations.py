@@ -23,9 +23,9 @@ _READ = bytes.maketrans((UPPER + ENDS + "\t").encode(), (LOWER + "." * len(ENDS)
 #: Word pairs are counted in this many cells; the counts and groups of all cells are what tasks share.
 CELL_BITS = 22
 #: Suffixes whose subtree one task builds at a time.
-GROUP_SUFFIXES = 1 << 20
+GROUP_SUFFIXES = 1 << 18
 #: Words that a task reads before it sends on what it found.
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 19
 #: Bytes of a long text that are split into words at once, up to the next end of a piece.
 BYTES_AT_ONCE = 1 << 22
 #: Counts of parts are broadcast up to this number (about 100 bytes each); beyond it they are joined by shuffle.
@@ -184,12 +184,13 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int) -> tuple[
     def build(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(s.as_buffer(), np.int64).reshape(max_words + 1, -1) for s in table["suffixes"]]
         rows = np.concatenate(parts, 1)
-        least, phrases, counts = min_count if key[1].as_py() else 1, [], []
-        for found, n in subtree(rows[:-1].view(np.uint64), rows[-1]):
-            phrases += found[:, n >= least].T.view(np.int64).tolist()
-            counts.append(n[n >= least])
-        a = np.concatenate(counts) if counts else np.zeros(0, np.int64)
-        return pa.table([pa.array([key[2].as_py()] * len(a), pa.string()), pa.array(phrases, pa.list_(pa.int64())), pa.array(a, pa.int64())], ["lang", "words", "a"])
+        least = min_count if key[1].as_py() else 1
+        nodes = [(found[:, n >= least], n[n >= least]) for found, n in subtree(rows[:-1].view(np.uint64), rows[-1])]
+        sizes = [len(found) for found, n in nodes for _ in range(len(n))]
+        words = np.concatenate([np.zeros(0, np.int64), *[found.T.ravel().view(np.int64) for found, _ in nodes]])
+        a = np.concatenate([np.zeros(0, np.int64), *[n for _, n in nodes]])
+        phrases = pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), words)
+        return pa.table([pa.array([key[2].as_py()] * len(a), pa.string()), phrases, a], ["lang", "words", "a"])
 
     sent = texts.mapInArrow(send, "group long, whole boolean, lang string, suffixes binary")
     nodes = sent.groupBy("group", "whole", "lang").applyInArrow(build, "lang string, words array<long>, a long")
