@@ -83,7 +83,7 @@ def _cells(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows with ``word`` count a word; rows with ``cells`` hold this task's counts of one block of pair cells."""
-    pairs, names = np.zeros(1 << CELL_BITS, np.int64), ["lang", "word", "hash", "n", "block", "cells"]
+    pairs, names = np.zeros(1 << CELL_BITS, np.int32), ["lang", "word", "hash", "n", "block", "cells"]
     kinds = [pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
     for lang, words, hashes, places in _chunks(batches):
         counts = np.bincount(places, minlength=len(words))[1:]
@@ -91,17 +91,17 @@ def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
         text = hashes[places]
         both = (text[:-1] > 0) & (text[1:] > 0)
-        pairs += np.bincount(_cells(text[:-1][both], text[1:][both]), minlength=len(pairs))
-    blocks = [b.tobytes() for b in pairs.reshape(64, -1)] if pairs.any() else []
-    columns = [[None] * len(blocks)] * 4 + [list(range(len(blocks))), blocks]
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+        found, n = np.unique(_cells(text[:-1][both], text[1:][both]), return_counts=True)
+        pairs[found] += n.astype(np.int32)
+    for block, cells in enumerate(pairs.reshape(64, -1) if pairs.any() else []):
+        yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip([None] * 4 + [block, cells.tobytes()], kinds)], names)
 
 
 def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
-            sums[block] = sums.get(block, 0) + np.frombuffer(cells.as_buffer(), np.int64)
+            sums[block] = sums.get(block, 0) + np.frombuffer(cells.as_buffer(), np.int32).astype(np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["block", "cells"])
 
 

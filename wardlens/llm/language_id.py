@@ -140,11 +140,13 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     having[sums["feature"].to_numpy()] = sums["n"].to_numpy()
     idf = np.log((having[-1] + 1) / (having[:-1] + 1)) + 1
 
-    # The hash alone is ranked; texts are read again for the chosen hashes only.
+    # The hash alone is ranked, among the lowest hashes only; texts are read again for the chosen ones.
     marked = rows.withColumn("mark", F.xxhash64("text"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
-    chosen = marked.select("lang", "mark").withColumn("turn", turn).where(F.col("turn") <= max_examples)
-    chosen = chosen.orderBy("turn", "lang").limit(max_examples).groupBy("lang", "mark").agg(F.min("turn").alias("turn"))
+    kinds = marked.groupBy("lang").agg(F.approx_count_distinct("mark", 0.02).alias("kinds"))
+    height = F.shiftrightunsigned("mark", 11) / float(1 << 53)
+    low = marked.select("lang", "mark").join(checked_broadcast(kinds), "lang").where(height * F.col("kinds") < 2 * max_examples)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(height, "mark"))
+    chosen = low.select("lang", "mark").distinct().withColumn("turn", turn).orderBy("turn", "lang").limit(max_examples)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
