@@ -213,7 +213,7 @@ def test_inject_nulls_exact_counts(spark):
     assert nulls[0] == 10 + int(Fraction("0.015") * n)
     assert nulls[1] == 10 + int(Fraction("0.02") * n)
     assert out.count() == n
-    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
 
 
 def test_inject_nulls_hot_copy_straddles_quota(spark):

@@ -20,7 +20,7 @@ from wardlens.functions.bands import flag_above, flag_at_least
 from wardlens.functions.bands import month_label as _month_label
 from wardlens.functions.scoring import logistic_score as _logistic_score
 from wardlens.functions.scoring import risk_tier
-from wardlens.operators import cleaning, metrics, profiling, reports, sampling
+from wardlens.operators import cleaning, metrics, profiling, reports, sampling, visits
 from wardlens.operators.layout import spread_over_cores
 from wardlens.operators.selection import exact_quantile
 from wardlens.plans import model as mdl
@@ -208,6 +208,36 @@ def payer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payer_summary(read_encounters(spark, data_dir))
 
 
+def adjusted_department_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department readmissions against those to be expected from their patients' ages and comorbidities."""
+    df = distinct_encounters(read_encounters(spark, data_dir).select(KEY, "department", "age", "comorbidity_count", LABEL))
+    return reports.adjusted_rates(df.withColumn("age_bucket", _age_band("age")))
+
+
+# Patients over time ----------------------------------------------------------------------------
+
+
+def _visits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return visits.all_visits(read_encounters(spark, data_dir), read_pending(spark, data_dir), columns)
+
+
+def observed_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who came back within 30 days of discharge, seen from later visits instead of the recorded label."""
+    observed = visits.observed_readmissions(_visits(spark, data_dir, "patient_id", "admit_date", "discharge_date"))
+    return observed.select(KEY, "patient_id", "discharge_date", "return_encounter_id", "days_to_return", "returned_30d")
+
+
+def readmission_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits chained into episodes of care, with the length and the whole cost of each chain."""
+    return visits.readmission_episodes(_visits(spark, data_dir, "patient_id", "admit_date", "discharge_date", "billing_amount"))
+
+
+def followup_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What calls to the flagged pending encounters could save, per department."""
+    seen = _visits(spark, data_dir, "patient_id", "admit_date", "discharge_date", "department", "billing_amount")
+    return visits.followup_savings(_flagged_pending(spark, data_dir), visits.observed_readmissions(seen, ["billing_amount"]))
+
+
 # Fixed logistic score --------------------------------------------------------------------------
 
 
@@ -251,11 +281,15 @@ def pending_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def followup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-risk pending encounters, numbered by score within each department for follow-up calls."""
+def _flagged_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_pending(spark, data_dir)
     scored = df.select("department", KEY, "patient_id", _logistic_score().alias("readmit_score"))
-    high = distinct_encounters(scored.where(F.col("readmit_score") > F.lit(0.66)))
+    return distinct_encounters(scored.where(F.col("readmit_score") > F.lit(0.66)))
+
+
+def followup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-risk pending encounters, numbered by score within each department for follow-up calls."""
+    high = _flagged_pending(spark, data_dir)
     ranked = reports.number_within_groups(high, "department", "readmit_score", KEY, "priority")
     return ranked.select("department", KEY, "patient_id", "readmit_score", "priority").orderBy(
         F.col("department").asc_nulls_first(), "priority"

@@ -384,3 +384,22 @@ def grouped_tier_shares(scored: DataFrame, by: list[str], levels: list[str], tie
     rows = sums.select(*by, "group_encounters", F.inline(F.array(*tiers)))
     share = (F.col("encounters") * 100.0 / F.col("group_encounters")).alias("share_pct")
     return rows.select(*by, tier, "encounters", "group_encounters", share)
+
+
+def adjusted_rates(df: DataFrame, by: str = "department", segment: tuple[str, ...] = ("age_bucket", "comorbidity_count"), label: str = LABEL) -> DataFrame:
+    """Readmissions of each group against those to be expected from the kinds of patients it has.
+
+    ``df`` has one row per encounter. An encounter's expected readmission is the rate of its
+    ``segment`` over all groups. ``ratio`` is above 1 where more patients return than their segments
+    explain, and ``adjusted_rate_pct`` is that ratio times the overall rate. Nothing is rounded.
+    Nulls are groups and segments of their own. The windows run over counts per group and segment.
+    """
+    counts = df.where(F.col(label).isNotNull()).groupBy(by, *segment).agg(F.count("*").alias("n"), F.sum(label).alias("returned"))
+    alike, everyone = Window.partitionBy(*segment), Window.partitionBy()
+    chance = F.sum("returned").over(alike) / F.sum("n").over(alike)
+    groups = counts.withColumn("expected", F.col("n") * chance).groupBy(by).agg(
+        F.sum("n").alias("encounters"), F.sum("returned").alias("readmissions"), F.sum("expected").alias("expected_readmissions")
+    )
+    overall = F.sum("readmissions").over(everyone) / F.sum("encounters").over(everyone)
+    ratio = F.try_divide(F.col("readmissions").cast("double"), F.col("expected_readmissions"))
+    return groups.withColumn("ratio", ratio).withColumn("adjusted_rate_pct", F.col("ratio") * 100 * overall)

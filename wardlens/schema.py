@@ -54,6 +54,9 @@ TEXT_LIMITS: dict[str, int] = {
 # The header line every delivered CSV file starts with.
 CSV_HEADER = ",".join(DECLARED_COLUMNS)
 
+# Every unidentified patient has this id.
+UNIDENTIFIED_PATIENT = "P000000000"
+
 LABEL = "readmitted_30d"
 KEY = "encounter_id"
 
