@@ -1,9 +1,14 @@
 """The readmission forest: reproducible under any input layout, and sane on real encounters."""
 
+from functools import cache
+from itertools import permutations
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from wardlens import jobs
 from wardlens.operators.sampling import stratified_split
+from wardlens.plans import explain
 from wardlens.plans import model as mdl
 from wardlens.plans import runs
 from wardlens.schema import read_encounters
@@ -87,3 +92,63 @@ def test_forest_tiers_add_up(spark, sf001):
     rows = jobs.forest_tier_mix(spark, sf001).collect()
     assert len(rows) % 3 == 0
     assert sum(r["encounters"] for r in rows) == read_encounters(spark, sf001).count()
+
+
+def test_rare_levels_survive_a_small_sample(spark, sf001):
+    split = stratified_split(runs.engineered_features(read_encounters(spark, sf001)), seed=5).persist()
+    model = mdl.fit_readmission_model(split, params={"numTrees": 2, "maxDepth": 2}, max_fit_rows=500)
+    train = split.where("NOT is_test")
+    assert [f for f in model.features if f.startswith("department_")] == [
+        f"department_{r[0]}" for r in train.where("department IS NOT NULL").select("department").distinct().orderBy("department").collect()
+    ]
+
+
+def test_scoring_does_not_shuffle(spark, sf001):
+    split = stratified_split(runs.engineered_features(read_encounters(spark, sf001)), seed=5)
+    model = mdl.fit_readmission_model(split, params={"numTrees": 2, "maxDepth": 2})
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan(model.score(read_encounters(spark, sf001)))
+    assert "Exchange" in plan(model.score(read_encounters(spark, sf001), partitions=4))
+
+
+def test_explanations_are_shapley_values(spark, sf001):
+    """Against the mean change over all orders, from the scores of all sets of known inputs."""
+    split = stratified_split(runs.engineered_features(read_encounters(spark, sf001)), seed=5)
+    model = mdl.fit_readmission_model(split, categorical=["gender", "admission_type"], numeric=["age", "comorbidity_count", "billing_amount"], params={"numTrees": 3, "maxDepth": 6})
+    rows = split.orderBy("encounter_id").limit(5)
+    explainer = explain.load_explainer(model, rows)
+    encoded = model.score(rows, "s", keep=["features"]).collect()
+    path = scratch_path(spark, "forest")
+    model.forest.write().save(path)
+    nodes = {(n["treeID"], n["id"]): n.asDict(recursive=True) for n in spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()}
+
+    def value(tree, at, slots, known):
+        node, size = nodes[tree, at], lambda n: sum(nodes[tree, n]["impurityStats"])
+        left, right, split_ = node["leftChild"], node["rightChild"], node["split"]
+        if left < 0:
+            return node["impurityStats"][1] / size(at)
+        if model.slot_inputs[split_["featureIndex"]] in known:
+            x, limits = slots[split_["featureIndex"]], split_["leftCategoriesOrThreshold"]
+            return value(tree, left if (x in limits if split_["numCategories"] >= 0 else x <= limits[0]) else right, slots, known)
+        return (value(tree, left, slots, known) * size(left) + value(tree, right, slots, known) * size(right)) / size(at)
+
+    found = explainer.explain(np.array([r["features"].toArray() for r in encoded]))
+    for row, contributions in zip(encoded, found, strict=True):
+        slots = row["features"].toArray()
+        score = cache(lambda known: sum(value(t, 0, slots, known) for t in range(3)) / 3)
+        want = np.zeros(5)
+        for order in permutations(range(5)):
+            for n, i in enumerate(order):
+                want[i] += (score(frozenset(order[: n + 1])) - score(frozenset(order[:n]))) / 120
+        assert np.allclose(contributions, want, atol=1e-12)
+        assert abs(explainer.base + contributions.sum() - row["s"]) < 1e-9 and abs(explainer.base - score(frozenset())) < 1e-12
+
+
+def test_explanations_add_up_to_the_scores(spark, sf001):
+    rows = jobs.risk_explanations(spark, sf001)
+    assert rows.columns == ["encounter_id", "input", "contribution", "base_risk", "predicted_readmit_risk"]
+    sums = rows.groupBy("encounter_id", "base_risk", "predicted_readmit_risk").agg(F.sum("contribution").alias("all"), F.count_distinct("input").alias("n"), F.count("*").alias("rows"))
+    assert sums.where("n <> 12 OR rows <> 12 OR abs(base_risk + all - predicted_readmit_risk) > 1e-6").isEmpty()
+    scores = jobs.pending_risk_scores(spark, sf001).select("encounter_id", "predicted_readmit_risk").distinct()
+    assert sums.count() == scores.count()
+    assert scores.join(sums.withColumnRenamed("predicted_readmit_risk", "s"), "encounter_id").where("abs(s - predicted_readmit_risk) > 1e-9").isEmpty()

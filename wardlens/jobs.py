@@ -21,10 +21,10 @@ from wardlens.functions.bands import month_label as _month_label
 from wardlens.functions.scoring import logistic_score as _logistic_score
 from wardlens.functions.scoring import risk_tier
 from wardlens.operators import cleaning, metrics, profiling, reports, sampling, visits
-from wardlens.operators.layout import spread_over_cores
+from wardlens.operators.layout import partitions_for_all_cores, spread
 from wardlens.operators.selection import exact_quantile
+from wardlens.plans import explain, runs
 from wardlens.plans import model as mdl
-from wardlens.plans import runs
 from wardlens.schema import (
     DECLARED_SCHEMA,
     ENCOUNTER_COLUMNS,
@@ -47,10 +47,10 @@ _trained: dict[tuple[str, ...], runs.TrainedRun] = {}
 
 
 def _table_version(spark: SparkSession, path: str) -> str:
-    """Size and time of a stored table, which change when it is replaced."""
+    """Size, time and files of a stored table, some of which change when it is replaced."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     status = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place)
-    return f"{status.getLen()}:{status.getModificationTime()}"
+    return f"{status.getLen()}:{status.getModificationTime()}:{hash(frozenset(spark.read.parquet(path).inputFiles()))}"
 
 
 def trained_run(spark: SparkSession, data_dir: str) -> runs.TrainedRun:
@@ -60,8 +60,9 @@ def trained_run(spark: SparkSession, data_dir: str) -> runs.TrainedRun:
     key = (spark.sparkContext.applicationId, data_dir, _table_version(spark, f"{data_dir}/encounters.parquet"))
     with _lock:
         if key not in _trained:
+            table = read_encounters(spark, data_dir)
             _trained[key] = runs.train_risk_model(
-                read_encounters(spark, data_dir), model_path=scratch_path(spark, "readmission_model")
+                table, model_path=scratch_path(spark, "readmission_model"), partitions=partitions_for_all_cores(table)
             )
         return _trained[key]
 
@@ -362,8 +363,9 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered CSV lines, spread over the cores, since each is split and checked field by field."""
-    return spread_over_cores(read_csv_lines(spark, data_dir))
+    """The delivered CSV lines; few of them are spread over the cores, since each is checked field by field."""
+    lines = read_csv_lines(spark, data_dir)
+    return spread(lines, partitions_for_all_cores(lines))
 
 
 def csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,8 +465,8 @@ def importance_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest risk and tier of pending encounters; the scored table is written and read back."""
-    run = trained_run(spark, data_dir)
-    scored = runs.score_pending(run.model, profiling.group_medians(run.source), read_pending(spark, data_dir))
+    run, pending = trained_run(spark, data_dir), read_pending(spark, data_dir)
+    scored = runs.score_pending(run.model, run.medians, pending, partitions_for_all_cores(pending))
     out = scratch_path(spark, "pending_scored")
     scored.select(KEY, "patient_id", "predicted_readmit_risk", "risk_tier").write.mode(
         "overwrite"
@@ -494,9 +496,15 @@ def forest_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending encounters scored from the saved forest and medians alone, as a later run does."""
     run = trained_run(spark, data_dir)
-    medians_path = runs.save_medians(run)
-    model = mdl.ReadmissionModel.load(run.model_path)
-    scored = runs.score_pending(model, spark.read.parquet(medians_path), read_pending(spark, data_dir))
+    model, medians, pending = mdl.ReadmissionModel.load(run.model_path), runs.saved_medians(spark, run.model_path), read_pending(spark, data_dir)
+    scored = runs.score_pending(model, medians, pending, partitions_for_all_cores(pending))
     out = scratch_path(spark, "pending_scored")
     scored.select(KEY, "patient_id", "predicted_readmit_risk", "risk_tier").write.parquet(out)
     return spark.read.parquet(out)
+
+
+def risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every input raised or lowered each pending encounter's forest score."""
+    run, pending = trained_run(spark, data_dir), read_pending(spark, data_dir)
+    filled = runs.fill_from_medians(distinct_encounters(pending), run.medians)
+    return explain.explain_scores(run.model, filled, "predicted_readmit_risk", partitions=partitions_for_all_cores(pending))

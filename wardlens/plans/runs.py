@@ -17,6 +17,7 @@ from wardlens.functions.bands import age_bins, flag_above, flag_at_least, month_
 from wardlens.operators import profiling, reports
 from wardlens.operators.cleaning import impute_group_mean, impute_group_median
 from wardlens.operators.joins import attach_group_stats
+from wardlens.operators.layout import spread
 from wardlens.operators.metrics import binary_summary, class_report, roc_auc
 from wardlens.operators.sampling import stratified_split
 from wardlens.operators.selection import exact_quantile
@@ -27,6 +28,7 @@ from wardlens.plans.model import (
     fit_readmission_model,
 )
 from wardlens.schema import CATEGORICAL_INPUTS, KEY, LABEL, NUMERIC_INPUTS, RISK_TIERS
+from wardlens.session import scratch_path
 from wardlens.sources.csv_lines import loaded_rows, quarantined_lines, typed_lines
 from wardlens.sources.files import read_csv, save_table, write_csv
 
@@ -68,29 +70,40 @@ class TrainedRun:
     source: DataFrame
     features: DataFrame
     split: DataFrame
+    medians: DataFrame
     model_path: str | None = None
+    partitions: int | None = None
 
 
 def train_risk_model(
-    df: DataFrame, seed: int = 42, params: dict | None = None, model_path: str | None = None
+    df: DataFrame, seed: int = 42, params: dict | None = None, model_path: str | None = None, partitions: int | None = None
 ) -> TrainedRun:
     """Engineer features, split 80/20 by class, and fit the forest on the training side.
 
-    With ``model_path`` the fitted model is also written there, so later scoring jobs (or
-    another application) can load it with ``ReadmissionModel.load`` instead of training again.
+    The feature table and the department medians are written once; the split and all scoring read
+    them. ``partitions`` deals a small table over the cores.
+
+    With ``model_path`` the fitted model is also written there, and the medians beside it, so later
+    scoring jobs (or another application) can load it with ``ReadmissionModel.load`` and
+    ``saved_medians`` instead of training again.
     """
+    spark = df.sparkSession
     features = engineered_features(df)
+    stored, medians_path = scratch_path(spark, "features"), _medians_path(model_path or scratch_path(spark, "model"))
+    spread(features, partitions).write.parquet(stored)
+    features = spark.read.schema(features.schema).parquet(stored)
+    profiling.group_medians(df).write.parquet(medians_path)
     split = stratified_split(features.select(KEY, LABEL, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS), seed=seed)
     model = fit_readmission_model(split, params=params)
     if model_path is not None:
         model.save(model_path)
-    return TrainedRun(model, df, features, split, model_path)
+    return TrainedRun(model, df, features, split, spark.read.parquet(medians_path), model_path, partitions)
 
 
 def test_scores(run: TrainedRun) -> DataFrame:
     """Forest score and predicted class of each test encounter of the split."""
     test = run.split.where(F.col("is_test"))
-    scored = run.model.score(test, "score")
+    scored = run.model.score(test, "score", partitions=run.partitions)
     return add_predictions(scored).select(KEY, LABEL, "score", "predicted")
 
 
@@ -178,31 +191,32 @@ def readmission_risk_run(
     )
 
 
-def save_medians(run: TrainedRun, by: str = "department") -> str:
-    """Write the medians that scoring fills gaps with beside the saved model; returns their path."""
-    path = f"{run.model_path}_medians"
-    profiling.group_medians(run.source, by=by).write.mode("overwrite").parquet(path)
-    return path
+def _medians_path(model_path: str) -> str:
+    return f"{model_path}_medians"
 
 
-def score_pending(
-    model: ReadmissionModel, medians: DataFrame, pending: DataFrame, by: str = "department"
-) -> DataFrame:
-    """Forest risk and tier of recent encounters, imputed with the training table's medians.
+def saved_medians(spark: SparkSession, model_path: str) -> DataFrame:
+    """The medians that scoring fills gaps with, as written beside a saved model."""
+    return spark.read.parquet(_medians_path(model_path))
 
-    Null ``bmi`` and ``satisfaction_score`` take the same department's value of ``medians``; other rows keep their nulls. Unseen levels encode as
-    zeros. Copies of a row get equal scores.
-    """
+
+def fill_from_medians(pending: DataFrame, medians: DataFrame, by: str = "department") -> DataFrame:
+    """Null ``bmi`` and ``satisfaction_score`` take the same department's value of ``medians``; other rows keep their nulls."""
     filled = attach_group_stats(pending, medians, [by])
-    filled = filled.withColumns(
+    return filled.withColumns(
         {
             "bmi": F.coalesce(F.col("bmi").cast("double"), F.col("bmi_median")),
-            "satisfaction_score": F.coalesce(
-                F.col("satisfaction_score").cast("double"), F.col("satisfaction_median")
-            ),
+            "satisfaction_score": F.coalesce(F.col("satisfaction_score").cast("double"), F.col("satisfaction_median")),
         }
     ).drop("bmi_median", "satisfaction_median")
-    scored = model.score(filled, "predicted_readmit_risk")
+
+
+def score_pending(model: ReadmissionModel, medians: DataFrame, pending: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Forest risk and tier of recent encounters, imputed with the training table's medians.
+
+    Unseen levels encode as zeros. Copies of a row get equal scores.
+    """
+    scored = model.score(fill_from_medians(pending, medians), "predicted_readmit_risk", partitions=partitions)
     return add_risk_tier(scored, "predicted_readmit_risk")
 
 
