@@ -7,15 +7,18 @@ import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from secrets import token_hex
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm.text import whole_text
 
-#: For trials only: whoever knows the key can undo the replacement.
-EXAMPLE_KEY = "example key"
+#: The key that surrogates follow from. Whoever knows it can undo the replacement.
+KEY_SETTING = "spark.wardlens.surrogateKey"
+#: Longer values are replaced in blocks of this many characters.
+BLOCK = 64
 #: Given names, by script and gender. A listed name is replaced by another of its own list.
 GIVEN_NAMES = {
     ("latin", "female"): "Alice Anna Carmen Charlotte Clara Elena Emma Eva Greta Ines Julia Laura Lena Lucia Maria Marie Mary Nora Paula Rosa Sarah Sofia Susan Vera".split(),
@@ -30,13 +33,14 @@ LETTER_KINDS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêëìíîïòó
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 
 _NAME = r"[^\W\d_a-zß-öø-ÿа-џά-ώ][^\W\d_]+"
-_SECRET = r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key)"
+# After "secret:" and "token:" a plain word is ordinary text.
+_SECRET = r"""\b(?:(?i:password|passwd|pwd|api[_-]?key)["']?\s*[=:]|(?i:secret|token)["']?\s*(?:=|:(?=\s*["']?[a-z]*[^a-z\s"'.,;!?)])))"""
 _TITLE = "|".join(TITLES)
 _GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 ENTITY = re.compile(
     rf"""(?P<email>(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
     |(?P<cloud_key>\b(?:AKIA|ASIA)[A-Z0-9]{{16}}\b)
-    |(?P<secret>{_SECRET}["']?\s*[=:]\s*["']?[^\s"']{{6,}})
+    |(?P<secret>{_SECRET}\s*["']?[^\s"']{{6,}})
     |(?P<hex_key>\b(?=[A-Fa-f]*\d)[A-Fa-f0-9]{{32,64}}\b)
     |(?P<address>(?<![\w.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\w]|\.\d))
     |(?P<ssn>(?<![\w-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
@@ -64,6 +68,20 @@ def luhn_valid(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def iban_check(text: str) -> int:
+    """The check digits that a bank account number must have after its country."""
+    moved = text[4:].replace(" ", "") + text[:2] + "00"
+    return 98 - int("".join(str(int(c, 36)) for c in moved)) % 97
+
+
+def session_key(spark: SparkSession) -> str:
+    """The key from ``KEY_SETTING``. Where it is not set, a random one holds for this session:
+    surrogates then agree within it, and nobody can undo them later."""
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, token_hex(32))
+    return spark.conf.get(KEY_SETTING)
+
+
 class Surrogates:
     """Keyed surrogates: for each kind and format a permutation of all values of that format.
 
@@ -83,7 +101,7 @@ class Surrogates:
         while True:
             left, right = value >> half, value & ((1 << half) - 1)
             for turn in range(4):
-                seed = f"{tweak}:{size}:{turn}:{right}".encode()
+                seed = f"{tweak}:{size}:{turn}:".encode() + right.to_bytes(n_bytes)
                 stream = b"".join(blake2b(seed + bytes([n]), key=self.key).digest() for n in range(-(-n_bytes // 64)))
                 left, right = right, left ^ (int.from_bytes(stream[:n_bytes]) & ((1 << half) - 1))
             value = left << half | right
@@ -92,7 +110,14 @@ class Surrogates:
 
     def spelled(self, text: str, tweak: str, alphabets: list[str], fits: Callable[[str], object] = len) -> str:
         """``text`` with each character of an alphabet replaced within it; others and the case stay.
-        ``fits`` gives the same answer for the surrogate as for the text."""
+        ``fits`` gives the same answer for the surrogate as for the text, if that is one block."""
+        if len(text) > BLOCK:
+            # A block's permutation depends on all text before it, so texts that differ stay different.
+            before, parts = blake2b(tweak.encode(), digest_size=16), []
+            for at in range(0, len(text), BLOCK):
+                parts.append(self.spelled(text[at : at + BLOCK], before.hexdigest(), alphabets))
+                before.update(text[at : at + BLOCK].encode("utf-8", "surrogatepass"))
+            return "".join(parts)
         low = text.lower() if len(text.lower()) == len(text) else text
         kinds = [next((a for a in alphabets if c in a), "") for c in low]
         sizes = [(n, kind) for n, kind in enumerate(kinds) if kind]
@@ -153,8 +178,13 @@ class Surrogates:
             return head + self._key(value)
         if kind == "hex_key":
             return self._key(text)
-        keep = {"iban": 2, "cloud_key": 4}.get(kind, 0)
-        return text[:keep] + self.spelled(text[keep:], kind, [DIGITS, "abcdefghijklmnopqrstuvwxyz"])
+        keep = {"iban": 4, "cloud_key": 4}.get(kind, 0)
+        out = text[:keep] + self.spelled(text[keep:], kind, [DIGITS, "abcdefghijklmnopqrstuvwxyz"])
+        if kind == "iban":
+            # The check digits are as far from the right ones as before, so a valid number stays valid.
+            off = int(text[2:4]) - iban_check(text)
+            out = f"{out[:2]}{(iban_check(out) + off) % 100:02}{out[4:]}"
+        return out
 
     def clean(self, text: str) -> tuple[str, list[dict[str, str]]]:
         """The text with every entity replaced, and the kind and surrogate of each."""
@@ -186,8 +216,8 @@ def replace_private_data(docs: DataFrame, key: str, text_col: str = "text") -> D
     Found are e-mail and IPv4 addresses, phone, card, bank account and social security numbers,
     cloud and hexadecimal keys, values after words such as ``password=``, and names after a title or
     that begin with a listed given name. Every other mention of a found name in the same text is
-    replaced too. A null text counts as empty. Rows are handled one by one, so nothing is shuffled; equal values get equal
-    surrogates everywhere because the key decides.
+    replaced too. A null text counts as empty, and values may have any length. Rows are handled one by
+    one, so nothing is shuffled; equal values get equal surrogates everywhere because the key decides.
     """
     struct = F.struct(*[F.lit(None).cast("string").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
     rows = docs.select(struct.alias("doc"), whole_text(text_col).alias("text"))

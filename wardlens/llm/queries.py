@@ -72,8 +72,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every text with personal data and secrets replaced, and what was replaced."""
-    key = spark.conf.get("spark.wardlens.surrogateKey", private_data.EXAMPLE_KEY)
-    cleaned = private_data.replace_private_data(_table(spark, folder, "documents").select("doc_id", "text"), key)
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = private_data.replace_private_data(docs, private_data.session_key(spark))
     return cleaned.select("doc.*", "entities")
 
 

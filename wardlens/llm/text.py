@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,28 +37,41 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-#: Folders that ``saved`` wrote in this process and ``release_saved`` may delete.
-_released_later: list[str] = []
+#: Where ``saved`` notes its folders at the moment, if anywhere.
+_noted: ContextVar[list[str] | None] = ContextVar("saved_tables", default=None)
 
 
-def saved(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared scratch folder and read back.
 
     Later steps read the files instead of computing the rows again, also after an executor is
-    lost, and Spark knows the table's true size when it chooses a join. The files stay until
-    ``release_saved``, or for good with ``keep``.
+    lost, and Spark knows the table's true size when it chooses a join.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    if not keep:
-        _released_later.append(path)
+    if _noted.get() is not None:
+        _noted.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_saved(spark: SparkSession) -> None:
-    """Delete what ``saved`` wrote so far. DataFrames that still read it can't be used afterwards."""
-    while _released_later:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_released_later.pop())
+@contextmanager
+def noting_saved(folders: list[str]) -> Iterator[None]:
+    """Add the folders that ``saved`` writes in this block to ``folders``, for ``delete_saved``.
+
+    An operator's result reads its saved tables, so only its caller knows when they are no longer
+    needed: once the result is written elsewhere.
+    """
+    token = _noted.set(folders)
+    try:
+        yield
+    finally:
+        _noted.reset(token)
+
+
+def delete_saved(spark: SparkSession, folders: list[str]) -> None:
+    """Delete the folders that ``noting_saved`` collected, and empty the list."""
+    while folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop())
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
