@@ -1,107 +1,189 @@
-"""A word model that mixes bit predictors over hashed contexts, and its training."""
+"""Predict the next word of texts: hashed-context predictors of yes-or-no questions, mixed while reading.
+
+Each word answers a few questions in turn: is it the word that followed the last three words
+elsewhere? The last two? The last one? Did the text have it already? The first yes settles the
+word. Every answer is a bit with a probability, so together they give the word's probability.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 
-#: How many letters before the predicted one each predictor sees, within the word.
-ORDERS = (1, 2, 3, 4, 5, 6)
-SLOT_BITS = 20
-#: Added to both counts of a slot.
-PRIOR = 0.05
-#: Sets of weights: by how often the longest and the middle context were seen.
-GATES = 6 * 4
-#: Steps of the final refinement table over the mixed prediction, from -LIMIT to LIMIT.
+#: How many words before the predicted one each context holds.
+ORDERS = (3, 2, 1)
+#: Answers after which counts and weights are updated.
+BLOCK = 1 << 15
+#: Answers read before the first text is scored, so that the first texts don't meet an untrained mixer.
+WARM_UP = 1 << 19
+#: Steps of the final refinement over the mixed prediction, from -LIMIT to LIMIT.
 STEPS, LIMIT = 33, 12.0
-END = 0x20
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-
+HASH_BITS = 12
+_A = np.uint64(0x9E3779B97F4A7C15)
 
-def bits_and_slots(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word of each bit, bits, slots per predictor) for words that each end in a space.
 
-    A slot is a hash of the letters that a predictor sees and of the bits of the current letter
-    that are already known.
-    """
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    lengths = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
-    begin = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = np.arange(len(data))
-    letters = data.astype(np.uint64) + np.uint64(1)
-    contexts, seen = [], np.zeros(len(data), np.uint64)
-    for back in range(max(ORDERS) + 1):
-        if back:
-            before = np.where(at - back >= begin, letters[at - back], np.uint64(0))
-            seen = (seen + before) * _A
-        if back in ORDERS:
-            contexts.append(seen)
-    shift = np.arange(8, dtype=np.uint8)
-    bits = data[:, None] >> (7 - shift) & 1
-    known = (1 << shift.astype(np.uint64)) | (data[:, None].astype(np.uint64) >> (np.uint64(8) - shift.astype(np.uint64)))
-    slots = []
-    for context in contexts:
-        mixed = ((context ^ (context >> np.uint64(29)))[:, None] + known * _B) * _A
-        slots.append((mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int32).ravel())
-    return np.repeat(np.repeat(np.arange(len(words)), lengths), 8), bits.ravel(), np.stack(slots)
-
-
-def bit_counts(words: Sequence[bytes], counts: np.ndarray) -> np.ndarray:
-    """How often each slot was followed by 0 and by 1: [predictor, slot * 2 + bit]."""
-    word, bits, slots = bits_and_slots(words)
-    return np.stack([np.bincount(s * 2 + bits, counts[word], 2 << SLOT_BITS) for s in slots])
+def _level(n: np.ndarray, edges: list[int]) -> np.ndarray:
+    return np.searchsorted(edges, n, side="right").astype(np.int32)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _last(marks: np.ndarray) -> np.ndarray:
+    """For each place, the last marked place up to it, or -1."""
+    return np.maximum.accumulate(np.where(marks, np.arange(len(marks)), -1))
+
+
+def _next(marks: np.ndarray) -> np.ndarray:
+    """For each place and the end, the first marked place from it on, or the end."""
+    n = len(marks)
+    return np.append(np.minimum.accumulate(np.where(marks, np.arange(n), n)[::-1])[::-1], n)
+
+
+def contexts(words: np.ndarray, at: np.ndarray) -> dict[int, np.ndarray]:
+    """The hash of the 1, 2 and 3 words before each place; ``at`` is the place within the text."""
+    seen, out = np.zeros(len(words), np.uint64), {}
+    for back in range(1, max(ORDERS) + 1):
+        before = np.zeros(len(words), np.uint64)
+        before[back:] = np.where(at[back:] >= back, words[:-back] + 1, 0)
+        seen = (seen + before + np.uint64(1)) * _A
+        seen ^= seen >> np.uint64(29)
+        out[back] = seen
+    return out
+
+
+def followers(context: np.ndarray, words: np.ndarray, text: np.ndarray, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(expected word, how sure) of each place: what followed the same context elsewhere; -1 and 0 if nothing did.
+
+    Elsewhere means earlier in the same text, or anywhere in another text that is ``taught``.
+    """
+    order = np.argsort(context, kind="stable")
+    context, text, taught, following = context[order], text[order], taught[order], words[order]
+    begins = np.append(True, context[1:] != context[:-1])
+    own_begins = begins | np.append(True, text[1:] != text[:-1])
+    begin, own_begin, ends, own_ends = _last(begins), _last(own_begins), _next(begins)[1:], _next(own_begins)[1:]
+    at = np.arange(len(order))
+    before = np.where(at > own_begin, at - 1, np.append(_last(taught), -1)[own_begin - 1])
+    after = _next(taught)[own_ends]
+    has_before, has_after = before >= begin, after < ends
+    earlier, later = following[np.maximum(before, 0)], following[np.minimum(after, len(order) - 1)]
+    expected = np.where(has_before, earlier, np.where(has_after, later, -1))
+    sure = np.where(has_before & has_after, 2 + (earlier == later), (has_before | has_after).astype(np.int64))
+    sure = np.where(sure > 0, sure * 4 + _level(ends - begin, [3, 5, 17]), 0)
+    out = np.empty((2, len(order)), np.int64)
+    out[:, order] = expected, sure
+    return out[0], out[1]
+
+
+def earlier_uses(words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each place, how often its word came before it in the text."""
+    order = np.argsort(words, kind="stable")
+    own, own_text = words[order], text[order]
+    begins = np.append(True, (own[1:] != own[:-1]) | (own_text[1:] != own_text[:-1]))
+    uses = np.empty(len(words), np.int64)
+    uses[order] = np.arange(len(words)) - _last(begins)
+    return uses
+
+
 @dataclass
+class Questions:
+    """All questions in reading order: the word's place, the answer, each predictor's slot, and the gate."""
+
+    place: np.ndarray
+    answer: np.ndarray
+    slots: np.ndarray
+    gate: np.ndarray
+
+
+#: Slots of each predictor, and gates: four questions, each with seven lengths of the run of right guesses.
+SLOTS = [4 * 16 * 16, 4 * 7 * 16, 4 << HASH_BITS, 4 << HASH_BITS]
+GATES = 4 * 7
+
+
+def questions(words: np.ndarray, text: np.ndarray, at: np.ndarray, taught: np.ndarray, uses: np.ndarray) -> Questions:
+    """The questions that every word answers until its first yes."""
+    guesses = [followers(context, words, text, taught) for order, context in sorted(contexts(words, at).items(), reverse=True)]
+    best = guesses[0][0]
+    for expected, _ in guesses[1:]:
+        best = np.where(best < 0, expected, best)
+    wrong = _last((best != words) | (at == 0))
+    run = np.where(at > 0, np.arange(len(words)) - 1 - np.append(0, wrong[:-1]), 0)
+    run = _level(run, [1, 2, 4, 8, 16, 32])
+    short = lambda x: ((x.astype(np.uint64) + np.uint64(2)) * _A >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+    before = short(np.where(at > 0, np.append(0, words[:-1]), -1))
+
+    open_, parts = np.ones(len(words), bool), []
+    for n in range(len(ORDERS) + 1):
+        if n < len(ORDERS):
+            expected, sure = guesses[n]
+            asked = open_ & (sure > 0)
+            for earlier, _ in guesses[:n]:
+                asked &= earlier != expected
+            yes, support = words == expected, guesses[n + 1][1] * (guesses[n + 1][0] == expected) if n + 1 < len(ORDERS) else np.zeros_like(sure)
+            own = short(expected)
+        else:
+            asked, yes, sure, support, own = open_ & (at > 0), uses > 0, _level(at, [2, 4, 8, 16, 32, 64, 128, 256, 512, 1024]), guesses[-1][1], before
+        places = np.flatnonzero(asked)
+        slots = [(n * 16 + sure) * 16 + support, (n * 7 + run) * 16 + sure, (n << HASH_BITS) + own, (n << HASH_BITS) + before]
+        parts.append((places, yes[places], np.stack([s[places] for s in slots]), n * 7 + run[places]))
+        open_ &= ~(asked & yes)
+    place, answer, slots, gate = (np.concatenate(p, -1) for p in zip(*parts))
+    order = np.argsort(place, kind="stable")
+    return Questions(place[order], answer[order].astype(float), slots[:, order], gate[order])
+
+
 class ContextMixer:
-    """Combines the predictors' log odds by weights that a gate selects, then refines the result by
-    how often that prediction came true under the same gate."""
-
-    counts: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.full((GATES, len(ORDERS)), 1 / len(ORDERS)))
-    refined: np.ndarray = field(default_factory=lambda: np.tile(np.linspace(-LIMIT, LIMIT, STEPS), (GATES, 1)))
-
-    def _inputs(self, bits: np.ndarray, slots: np.ndarray, held_out: int) -> tuple[np.ndarray, np.ndarray]:
-        """(log odds per predictor, gate); ``held_out`` occurrences of each actual bit are not counted."""
-        odds, totals = [], []
-        for predictor, slot in enumerate(slots):
-            zero, one = self.counts[predictor, slot * 2], self.counts[predictor, slot * 2 + 1]
-            if held_out:
-                zero, one = np.maximum(zero - (1 - bits) * held_out, 0), np.maximum(one - bits * held_out, 0)
-            odds.append(np.log((one + PRIOR) / (zero + PRIOR)))
-            totals.append(zero + one)
-        level = lambda n, edges: np.searchsorted(edges, n, side="right")
-        return np.stack(odds, 1), level(totals[-1], [1, 2, 4, 16, 256]) * 4 + level(totals[3], [1, 8, 256])
-
-    def _mixed(self, odds: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mixed = np.clip(np.einsum("ij,ij->i", odds, self.weights[gate]), -LIMIT + 0.01, LIMIT - 0.01)
-        return mixed, np.rint((mixed + LIMIT) / (2 * LIMIT) * (STEPS - 1)).astype(np.int64)
-
-    def learn(self, words: Sequence[bytes], rate: float) -> None:
-        """One online step on a batch of occurrences, each scored as if it had not been counted."""
-        _, bits, slots = bits_and_slots(words)
-        odds, gate = self._inputs(bits, slots, held_out=1)
-        mixed, step = self._mixed(odds, gate)
-        error = bits - _squash(mixed)
-        doubt = _squash(mixed) * _squash(-mixed)
-        change = np.stack([np.bincount(gate, error * column, GATES) for column in odds.T], 1)
-        bend = np.stack([np.bincount(gate, doubt * column * np.abs(odds).sum(1) * np.sign(column), GATES) for column in odds.T], 1)
-        self.weights += rate * change / (np.abs(bend) + 20)
-        cell = gate * STEPS + step
-        miss = np.bincount(cell, bits - _squash(self.refined.ravel()[cell]), GATES * STEPS)
-        hits = np.bincount(cell, minlength=GATES * STEPS) + 50
-        self.refined += (rate * 20 * miss / hits).reshape(GATES, STEPS)
-
-    def log10_probabilities(self, words: Sequence[bytes]) -> np.ndarray:
-        """log10 of each word's probability, its end included."""
-        word, bits, slots = bits_and_slots(words)
-        odds, gate = self._inputs(bits, slots, held_out=0)
-        mixed, step = self._mixed(odds, gate)
-        chance = (_squash(mixed) + _squash(self.refined[gate, step])) / 2
-        return np.bincount(word, np.log10(np.where(bits == 1, chance, 1 - chance)), len(words))
+    """Combines the predictors' log odds by weights that a gate selects, then refines the result by how
+    often such a prediction came true. Both are learned online, from one block of answers to the next."""
+
+    def __init__(self) -> None:
+        self.counts = [np.full((size, 2), 0.4) for size in SLOTS]
+        self.weights = np.full((GATES, len(SLOTS)), 1 / len(SLOTS))
+        self.refined = np.full((GATES * STEPS, 2), 0.0)
+        self.refined[:, 1] = np.tile(_squash(np.linspace(-LIMIT, LIMIT, STEPS)), GATES) * 20
+        self.refined[:, 0] = 20 - self.refined[:, 1]
+
+    def read(self, asked: Questions, taught: np.ndarray, end: int | None = None) -> np.ndarray:
+        """The chance of a yes for the questions up to ``end``; the mixer learns from those that are ``taught``."""
+        end, chances = len(asked.place) if end is None else min(end, len(asked.place)), []
+        for start in range(0, end, BLOCK):
+            part = slice(start, min(start + BLOCK, end))
+            answer, slots, gate, learn = asked.answer[part], asked.slots[:, part], asked.gate[part], taught[part].astype(float)
+            odds = np.stack([np.log(c[s, 1] / c[s, 0]) for c, s in zip(self.counts, slots)])
+            mixed = np.clip((odds * self.weights[gate].T).sum(0), -LIMIT + 0.01, LIMIT - 0.01)
+            cell = gate * STEPS + np.rint((mixed + LIMIT) / (2 * LIMIT) * (STEPS - 1)).astype(np.int64)
+            first, seen = _squash(mixed), self.refined[cell]
+            chances.append((first + seen[:, 1] / seen.sum(1)) / 2)
+
+            error, doubt = (answer - first) * learn, first * (1 - first) * np.abs(odds).sum(0) * learn
+            for n, column in enumerate(odds):
+                change, bend = np.bincount(gate, error * column, GATES), np.bincount(gate, doubt * np.abs(column), GATES)
+                self.weights[:, n] += change / (bend + 50)
+            for table, places in [*zip(self.counts, slots), (self.refined, cell)]:
+                for bit, weight in enumerate([(1 - answer) * learn, answer * learn]):
+                    table[:, bit] += np.bincount(places, weight, len(table))
+        return np.concatenate(chances) if chances else np.zeros(0)
+
+
+def mix(words: np.ndarray, text: np.ndarray, at: np.ndarray, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(natural log of each word's probability, whether it still lacks the word's own probability).
+
+    ``words`` numbers the words of one text after the other, ``text`` is the text of each, ``at`` its
+    place there, and ``taught`` whether its text may be learned from. A word that no question
+    settled lacks the probability that it has on its own.
+    """
+    uses = earlier_uses(words, text)
+    asked = questions(words, text, at, taught, uses)
+    mixer, learn = ContextMixer(), taught[asked.place]
+    mixer.read(asked, learn, WARM_UP)
+    chance = mixer.read(asked, learn)
+    yes = asked.answer > 0
+    log = np.bincount(asked.place, np.log(np.where(yes, chance, 1 - chance)), len(words))
+    settled = np.zeros(len(words), bool)
+    settled[asked.place[yes]] = True
+    # The last question leaves open which of the text's earlier words it is.
+    repeated = asked.place[yes & (asked.gate >= 7 * len(ORDERS))]
+    log[repeated] += np.log(uses[repeated] / at[repeated])
+    return log, ~settled
