@@ -16,7 +16,7 @@ ORDERS = (3, 2, 1)
 #: Answers after which counts and weights are updated.
 BLOCK = 1 << 15
 #: Answers read before the first text is scored, so that the first texts don't meet an untrained mixer.
-WARM_UP = 1 << 19
+WARM_UP = 1 << 18
 #: Steps of the final refinement over the mixed prediction, from -LIMIT to LIMIT.
 STEPS, LIMIT = 33, 12.0
 HASH_BITS = 12
@@ -31,6 +31,17 @@ def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _sorted_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places in the order of their keys, keys in that order); equal keys stay in reading order.
+
+    Only as many high bits of a key count as leave room for its place: sorting both as one number is
+    several times faster than sorting places by key.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    both = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    return (both & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), both >> bits
+
+
 def _last(marks: np.ndarray) -> np.ndarray:
     """For each place, the last marked place up to it, or -1."""
     return np.maximum.accumulate(np.where(marks, np.arange(len(marks)), -1))
@@ -59,8 +70,8 @@ def followers(context: np.ndarray, words: np.ndarray, text: np.ndarray, taught:
 
     Elsewhere means earlier in the same text, or anywhere in another text that is ``taught``.
     """
-    order = np.argsort(context, kind="stable")
-    context, text, taught, following = context[order], text[order], taught[order], words[order]
+    order, context = _sorted_places(context)
+    text, taught, following = text[order], taught[order], words[order]
     begins = np.append(True, context[1:] != context[:-1])
     own_begins = begins | np.append(True, text[1:] != text[:-1])
     begin, own_begin, ends, own_ends = _last(begins), _last(own_begins), _next(begins)[1:], _next(own_begins)[1:]
@@ -79,8 +90,8 @@ def followers(context: np.ndarray, words: np.ndarray, text: np.ndarray, taught:
 
 def earlier_uses(words: np.ndarray, text: np.ndarray) -> np.ndarray:
     """For each place, how often its word came before it in the text."""
-    order = np.argsort(words, kind="stable")
-    own, own_text = words[order], text[order]
+    order, own = _sorted_places(words.astype(np.uint64) << np.uint64(len(words).bit_length()))
+    own_text = text[order]
     begins = np.append(True, (own[1:] != own[:-1]) | (own_text[1:] != own_text[:-1]))
     uses = np.empty(len(words), np.int64)
     uses[order] = np.arange(len(words)) - _last(begins)

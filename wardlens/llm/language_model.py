@@ -163,6 +163,46 @@ class _Numbers(dict):
         return number
 
 
+def _read_group(table: pa.Table, places: dict[bytes, int], values: np.ndarray) -> pa.Table:
+    """What each text of a group adds up to, and its rare words.
+
+    ``places`` numbers the frequent words; ``values`` has (known, base, own probability) of each.
+    """
+    heads = table.select(["row", "doc_id", "held_out"])
+    taken, numbers, parts, words_read, results = [], _Numbers(places), [], 0, []
+
+    def finish() -> None:
+        n, lengths, words = len(parts), np.array([len(p) for p in parts]), np.concatenate(parts)
+        text = np.repeat(np.arange(n), lengths)
+        at = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        mine = heads.take([i for i, _ in taken])
+        log, left_open = mix(words, text, at, ~mine["held_out"].to_numpy()[text])
+        known = words < len(places)
+        own = values[np.where(known, words, 0)] * known[:, None]
+        total = lambda x: np.bincount(text, x, n)
+        rare, of_pair, times = np.unique(text[~known] * np.int64(len(words) + 1) + words[~known] - len(places), return_inverse=True, return_counts=True)
+        owner, word = np.divmod(rare, len(words) + 1)
+        still_open = np.bincount(of_pair, left_open[~known], len(rare)).astype(np.int64)
+        names = pa.array(numbers.rare, pa.binary()).take(pa.array(word))
+        others = pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(n + 1)).astype(np.int32), pa.StructArray.from_arrays([names, times, still_open], ["word", "times", "open"]))
+        model = total(log / np.log(10) + own[:, 2] * left_open)
+        columns = [[size for _, size in taken], lengths, total(own[:, 0]).astype(np.int64), total(own[:, 1]), model, others]
+        results.append(pa.table([mine["row"], mine["doc_id"], mine["held_out"], *columns], ["row", "doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "base", "model", "others"]))
+
+    # In an order that doesn't depend on where the rows came from, and copies together.
+    for i in np.lexsort([table[c].to_numpy() for c in ("row", "mark", "alike")]).tolist():
+        for tokens, size in _pieces(table["text"][i].as_py()):
+            parts.append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
+            taken.append((i, size))
+            words_read += len(tokens)
+            if words_read > WORDS_READ_AT_ONCE:
+                finish()
+                taken, numbers, parts, words_read = [], _Numbers(places), [], 0
+    if parts:
+        finish()
+    return pa.concat_tables(results)
+
+
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score``, ``score`` and ``bits_per_byte``.
@@ -203,44 +243,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {kind}, held_out boolean, n_bytes long, n_tokens long, n_known long, base double, model double, others array<struct<word:binary,times:long,open:long>>"
 
-    def read_group(table: pa.Table) -> pa.Table:
-        """What each text of a group adds up to, and its rare words."""
-        places, values = lookup.value
-        taken, numbers, parts, words_read, results = [], _Numbers(places), [], 0, []
-
-        def finish() -> None:
-            n, lengths, words = len(parts), np.array([len(p) for p in parts]), np.concatenate(parts)
-            text = np.repeat(np.arange(n), lengths)
-            at = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            mine = table.take([i for i, _ in taken])
-            log, left_open = mix(words, text, at, ~mine["held_out"].to_numpy()[text])
-            known = words < len(places)
-            own = values[np.where(known, words, 0)] * known[:, None]
-            total = lambda x: np.bincount(text, x, n)
-            rare, of_pair, times = np.unique(text[~known] * np.int64(len(words) + 1) + words[~known] - len(places), return_inverse=True, return_counts=True)
-            owner, word = np.divmod(rare, len(words) + 1)
-            still_open = np.bincount(of_pair, left_open[~known], len(rare)).astype(np.int64)
-            names = pa.array(numbers.rare, pa.binary()).take(pa.array(word))
-            others = pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(n + 1)).astype(np.int32), pa.StructArray.from_arrays([names, times, still_open], ["word", "times", "open"]))
-            model = total(log / np.log(10) + own[:, 2] * left_open)
-            columns = [[size for _, size in taken], lengths, total(own[:, 0]).astype(np.int64), total(own[:, 1]), model, others]
-            results.append(pa.table([mine["row"], mine["doc_id"], mine["held_out"], *columns], ["row", "doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "base", "model", "others"]))
-
-        # In an order that doesn't depend on where the rows came from, and copies together.
-        for i in np.lexsort([table[c].to_numpy() for c in ("row", "mark", "alike")]).tolist():
-            for tokens, size in _pieces(table["text"][i].as_py()):
-                parts.append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
-                taken.append((i, size))
-                words_read += len(tokens)
-                if words_read > WORDS_READ_AT_ONCE:
-                    finish()
-                    taken, numbers, parts, words_read = [], _Numbers(places), [], 0
-        if parts:
-            finish()
-        return pa.concat_tables(results)
-
     groups = grouped_texts(rows.withColumn("row", F.monotonically_increasing_id())).withColumn("mark", F.xxhash64("doc_id", "text"))
-    partial = saved(groups.groupBy("group").applyInArrow(read_group, schema), "partial-scores")
+    partial = saved(groups.groupBy("group").applyInArrow(lambda table: _read_group(table, *lookup.value), schema), "partial-scores")
     rare = partial.select("row", F.inline("others")).join(scored, "word").select(
         "row", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("n_known"), (F.col("base") * F.col("times")).alias("base"), (F.col("own") * F.col("open")).alias("model")
     )
