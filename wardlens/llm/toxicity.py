@@ -12,15 +12,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.llm.text import saved
 from wardlens.llm.tokens import small_batches
 
 WORD = re.compile(r"\w+")
 #: Labelled texts that become examples, chosen by a hash of their id; bounds the index.
 MAX_EXAMPLES = 20_000
-#: The most frequent words are kept as a full table of weights, all others as lists of the examples that have them.
-FULL_COLUMNS = 512
+#: Distinct words of all examples together; each takes about 40 bytes on the driver while the index is built.
+MAX_EXAMPLE_WORDS = 5_000_000
+#: Examples whose votes set the curve from votes to probabilities.
+MAX_CALIBRATION = 4_000
+#: Examples that share the maxima of the frequent words.
+BLOCK = 4
+#: The most frequent words are kept as a full table of weights with block maxima, all others as lists of the examples that have them.
+FULL_COLUMNS = 256
 #: Texts whose neighbours are searched together.
-TEXTS_AT_ONCE = 64
+TEXTS_AT_ONCE = 16
 #: ``evidence`` at which a word weighs twice its usual weight; the extra weight grows with its cube,
 #: so that a few telling words count in a long text.
 DOUBLE_WEIGHT = 2.0
@@ -61,7 +68,7 @@ def votes_for_evidence(keys: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -
     text was copied many times.
     """
     sizes = np.bincount(owner, minlength=len(toxic))
-    filled, starts = np.flatnonzero(sizes), np.cumsum(sizes) - sizes
+    filled, starts, toxic = np.flatnonzero(sizes), np.cumsum(sizes) - sizes, np.asarray(toxic) > 0.5
     words = lambda i: keys[starts[i] : starts[i] + sizes[i]]
     voting = np.ones(len(toxic), bool)
     factors = np.random.default_rng(0).integers(1 << 62, 1 << 63, (4, 4), dtype=np.uint64) | np.uint64(1)
@@ -77,13 +84,21 @@ def votes_for_evidence(keys: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -
     return voting
 
 
+def _by_heaviest(weights: np.ndarray) -> np.ndarray:
+    """An order of the rows in which those with the same four heaviest columns are neighbours."""
+    return np.lexsort(np.argsort(-weights, 1, kind="stable")[:, 3::-1].T) if len(weights) else np.zeros(0, np.int64)
+
+
 class ExampleIndex:
-    """Labelled examples as TF-IDF vectors over all their words, in inverted lists.
+    """Labelled examples as TF-IDF vectors over all their words, in inverted lists with block maxima.
 
     A word weighs more the clearer the examples show that it is likelier in toxic texts. No word
-    weighs nothing. The most frequent words have a full table instead of lists, which is
-    multiplied with many texts at once in single precision. What that leaves among the nearest is
-    computed again in double precision, so the neighbours don't depend on the other texts.
+    weighs nothing. Similar examples lie next to each other, in blocks. For the most frequent words,
+    which nearly every block has, the largest weight in each block bounds what they can add to a
+    cosine; only examples whose bound reaches the nearest ones found so far are worked out. Other
+    words have short lists, which are read in full. So the neighbours are exact.
+
+    ``toxic`` is the share of toxic labels among the rows that have an example's text.
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, owner: np.ndarray, toxic: np.ndarray, ids: list, terms: np.ndarray, n_docs: int, doc_counts: np.ndarray, neighbours: int = 16):
@@ -91,7 +106,8 @@ class ExampleIndex:
         at, n = places(terms, keys).astype(np.int32), len(toxic)
         voting = votes_for_evidence(keys, owner, toxic)
         seen = lambda chosen: np.bincount(at[chosen[owner]], minlength=len(terms))
-        z = evidence(seen(voting & toxic), (voting & toxic).sum(), seen(voting & ~toxic), (voting & ~toxic).sum())
+        bad, good = voting & (self.toxic > 0.5), voting & (self.toxic < 0.5)
+        z = evidence(seen(bad), bad.sum(), seen(good), good.sum())
         # A word that no example has counts as one that a single document has.
         idf = np.log((n_docs + 1) / (np.append(doc_counts, 1) + 1)) + 1
         self.weights = idf * (1 + np.append(z / DOUBLE_WEIGHT, 0) ** 3)
@@ -104,61 +120,126 @@ class ExampleIndex:
         self.column = np.full(len(terms) + 1, -1)
         self.column[frequent] = np.arange(len(frequent))
         full, empty = self.column[at] >= 0, np.bincount(owner, minlength=n) == 0
-        self.table = np.zeros((n, FULL_COLUMNS), np.float32)
-        self.table[owner[full], self.column[at[full]]] = values[full]
-        at, owner, values = at[~full], owner[~full], values[~full]
+        table = np.zeros((n, FULL_COLUMNS), np.float32)
+        table[owner[full], self.column[at[full]]] = values[full]
+        #: The example in each row of the table: those with the same heaviest frequent words are neighbours.
+        self.order = _by_heaviest(table)
+        self.row = np.empty(n, np.int64)
+        self.row[self.order] = np.arange(n)
+        self.table = table[self.order]
+        self.maxima = np.maximum.reduceat(self.table, np.arange(0, n, BLOCK)) if n else table
+        at, owner, values = at[~full], self.row[owner[~full]].astype(np.int32), values[~full]
         order = np.argsort(at, kind="stable")
         self.owners, self.values = owner[order], values[order]
         self.starts = np.append(0, np.cumsum(np.bincount(at, minlength=len(terms) + 1)))
 
         #: Share of toxic examples among those with words, and among those without.
-        self.usual = float((toxic[~empty].sum() + 0.5) / ((~empty).sum() + 1))
-        self.without_words = float((toxic[empty].sum() + 0.5) / (empty.sum() + 1)) if empty.any() else 0.0
-
-    def _listed(self, counts: Counter[str], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lists' part of the cosine with every example, and the text's weights for the table; ``at`` has the words' places."""
-        vector = np.log1p(np.fromiter(counts.values(), float, len(counts))) * self.weights[at]
-        vector /= np.sqrt(vector @ vector)
-        column = self.column[at]
-        frequent = np.zeros(FULL_COLUMNS)
-        frequent[column[column >= 0]] = vector[column >= 0]
-        at, vector = at[column < 0], vector[column < 0]
+        self.usual = float((self.toxic[~empty].sum() + 0.5) / ((~empty).sum() + 1))
+        self.without_words = float((self.toxic[empty].sum() + 0.5) / (empty.sum() + 1)) if empty.any() else 0.0
+        #: Slope and offset that turn the votes' log odds into those of the labels, see ``calibrated``.
+        self.curve = (1.0, 0.0)
+        #: For how many examples the frequent words were read, of how many.
+        self.read = [0, 0]
+
+    def _vectors(self, texts: list[Counter[str]]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """((places, weights) of each text's words with lists, weights of its frequent words)."""
+        keys, own = np.unique(np.concatenate([term_keys(c) for c in texts]), return_inverse=True)
+        listed, frequent = [], np.zeros((len(texts), FULL_COLUMNS))
+        for n, (counts, at) in enumerate(zip(texts, np.split(places(self.terms, keys)[own], np.cumsum([len(c) for c in texts])[:-1]))):
+            vector = np.log1p(np.fromiter(counts.values(), float, len(counts))) * self.weights[at]
+            vector /= np.sqrt(vector @ vector)
+            column = self.column[at]
+            frequent[n, column[column >= 0]] = vector[column >= 0]
+            listed.append((at[column < 0], vector[column < 0]))
+        return listed, frequent
+
+    def _from_lists(self, at: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        """What the words with lists add to the cosine with every row."""
         starts = self.starts[at]
         lengths = self.starts[np.minimum(at + 1, len(self.terms))] - starts
         ends = np.cumsum(lengths)
         taken = np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)
-        return np.bincount(self.owners[taken], self.values[taken] * np.repeat(vector, lengths), len(self.toxic)), frequent
-
-    def nearest(self, texts: list[Counter[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text with words, (examples, cosines) of the nearest examples, nearest first; ties go to the first example."""
+        return np.bincount(self.owners[taken], self.values[taken] * np.repeat(vector, lengths), len(self.toxic))
+
+    def nearest(self, texts: list[Counter[str]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text with words, (examples, cosines) of the nearest examples, nearest first; ties go to the first example.
+
+        Similar texts are searched together, as they need the same blocks.
+        """
+        if not texts:
+            return []
+        listed, frequent = self._vectors(texts)
+        out: list = [None] * len(texts)
+        order = _by_heaviest(frequent)
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            some = texts[start : start + TEXTS_AT_ONCE]
-            keys, own = np.unique(np.concatenate([term_keys(c) for c in some]), return_inverse=True)
-            ends = np.cumsum([len(c) for c in some])
-            parts = [self._listed(c, at) for c, at in zip(some, np.split(places(self.terms, keys)[own], ends[:-1]))]
-            tabled = np.array([frequent for _, frequent in parts], np.float32) @ self.table.T
-            for (listed, frequent), rough in zip(parts, tabled):
-                rough, found = rough + listed, np.arange(len(listed))
-                if len(found) > self.neighbours:
-                    found = np.flatnonzero(rough >= np.partition(rough, -self.neighbours)[-self.neighbours] - 1e-5)
+            some = order[start : start + TEXTS_AT_ONCE]
+            ours, sums = frequent[some], np.stack([self._from_lists(*listed[i]) for i in some])
+            exact = lambda n, rows: np.round(sums[n][rows] + self.table[rows] @ ours[n], 6)
+            # Rounding in single precision must not hide a neighbour.
+            most = sums + np.repeat(ours.astype(np.float32) @ self.maxima.T, BLOCK, 1)[:, : sums.shape[1]] + 1e-5
+            k, n_rows = self.neighbours, sums.shape[1]
+            rows = np.arange(n_rows)
+            if n_rows > 2 * k:
+                likely = np.argpartition(most, -2 * k, 1)[:, -2 * k :]
+                reached = [np.sort(exact(n, found))[-k] for n, found in enumerate(likely)]
+                rows = np.flatnonzero((most >= np.array(reached)[:, None]).any(0))
+            self.read[0] += len(rows)
+            self.read[1] += n_rows
+            rough = ours.astype(np.float32) @ self.table[rows].T + sums[:, rows]
+            for n, i in enumerate(some):
+                found = rows
+                if len(rows) > k:
+                    found = rows[rough[n] >= np.partition(rough[n], -k)[-k] - 1e-5]
                 # Rounded, so that equal examples tie.
-                cosines = np.round(listed[found] + self.table[found].astype(float) @ frequent, 6)
-                best = np.lexsort((found, -cosines))[: self.neighbours]
-                best = best[cosines[best] > 0]
-                yield found[best], cosines[best]
-
-    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list]]:
-        """(score, examples) of each text: the votes, weighted by nearness, with one vote for the usual share."""
+                near, found = exact(n, found), self.order[found]
+                best = np.lexsort((found, -near))[:k]
+                best = best[near[best] > 0]
+                out[i] = found[best], near[best]
+        return out
+
+    def calibrated(self, votes: float) -> float:
+        """The probability that texts with these ``votes`` are labelled toxic."""
+        slope, offset = self.curve
+        return float(1 / (1 + np.exp(-(slope * _log_odds(votes) + offset))))
+
+    def scores(self, texts: list[str | None], own: list | None = None) -> Iterator[tuple[float, list]]:
+        """(score, examples) of each text: the votes, weighted by nearness, with one vote for the usual share.
+
+        With the ids of ``own`` examples, each text is judged by all others, and the votes stay uncalibrated.
+        """
         counts = [term_counts(t) for t in texts]
-        nearest = self.nearest([c for c in counts if c] if len(self.toxic) else [])
-        for own in counts:
-            if not own or not len(self.toxic):
+        nearest = iter(self.nearest([c for c in counts if c] if len(self.toxic) else []))
+        for n, words in enumerate(counts):
+            if not words or not len(self.toxic):
                 yield self.without_words, []
                 continue
             found, cosines = next(nearest)
-            votes = 1 / (1.1 - np.minimum(cosines, 1))
-            score = (votes @ self.toxic[found] + self.usual) / (votes.sum() + 1)
-            yield float(score), [{"doc_id": self.ids[i], "toxic": int(self.toxic[i]), "cosine": float(c)} for i, c in zip(found[:3], cosines)]
+            if own is not None:
+                others = np.array([self.ids[i] != own[n] for i in found], bool)
+                found, cosines = found[others], cosines[others]
+            weights = 1 / (1.1 - np.minimum(cosines, 1))
+            votes = (weights @ self.toxic[found] + self.usual) / (weights.sum() + 1)
+            evidence = [{"doc_id": self.ids[i], "toxic": int(self.toxic[i] > 0.5), "cosine": float(c)} for i, c in zip(found[:3], cosines)]
+            yield float(votes) if own is not None else self.calibrated(votes), evidence
+
+
+def _log_odds(share: np.ndarray | float) -> np.ndarray | float:
+    share = np.clip(share, 1e-4, 1 - 1e-4)
+    return np.log(share / (1 - share))
+
+
+def fit_curve(votes: np.ndarray, toxic: np.ndarray, turns: int = 30) -> tuple[float, float]:
+    """(slope, offset) of the logistic curve from the votes' log odds to the labels, by Newton's method.
+
+    A weak pull towards the votes as they are keeps the curve rising and finite where few labels tell.
+    """
+    inputs, curve, usual = np.stack([_log_odds(votes), np.ones(len(votes))], 1), np.array([1.0, 0.0]), np.array([1.0, 0.0])
+    for _ in range(turns):
+        chance = 1 / (1 + np.exp(-inputs @ curve))
+        slope = inputs.T @ (toxic - chance) - (curve - usual)
+        bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + np.eye(2)
+        curve = curve + np.linalg.solve(bend, slope)
+    return max(float(curve[0]), 0.05), float(curve[1])
 
 
 def document_counts(texts: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
@@ -182,30 +263,60 @@ def document_counts(texts: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarra
     return int(counts[-1]), counts[:-2]
 
 
-def build_index(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> ExampleIndex:
-    """Index at most ``MAX_EXAMPLES`` labelled texts by all their words."""
+def build_index(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, max_examples: int = MAX_EXAMPLES, max_words: int = MAX_EXAMPLE_WORDS) -> ExampleIndex:
+    """Index labelled texts by all their words.
+
+    They are drawn by a hash of their id: at most ``max_examples``, with at most ``max_words``
+    distinct words in all, which bounds the index in bytes. Rows with equal texts are one example.
+    """
     chosen = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    examples = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
+    examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts = [term_counts(t.as_py()) for t in batch["text"]]
             keys = pa.array([term_keys(c).tobytes() for c in counts], pa.binary())
             numbers = pa.array([np.fromiter(c.values(), np.int32, len(c)).tobytes() for c in counts], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], keys, numbers], ["doc_id", "toxic", "keys", "counts"])
 
     schema = examples.select("doc_id", "toxic", F.lit(b"").alias("keys"), F.lit(b"").alias("counts")).schema
-    rows = examples.mapInArrow(run, schema).orderBy("doc_id").toArrow()
+    counted = saved(examples.mapInArrow(run, schema), "examples").withColumn("mark", F.xxhash64("doc_id"))
+    sizes = counted.select("mark", (F.octet_length("keys") / 8).alias("words")).toArrow().sort_by("mark")
+    fitting = int(np.searchsorted(np.cumsum(sizes["words"].to_numpy()), max_words, side="right"))
+    if fitting < len(sizes):
+        counted = counted.where(F.col("mark") < sizes["mark"][fitting].as_py())
+    rows = counted.drop("mark").orderBy("doc_id").toArrow()
     joined = lambda name, kind: np.frombuffer(b"".join(v.as_buffer() or b"" for v in rows[name]), kind)
     keys, counts = joined("keys", np.uint64), joined("counts", np.int32)
     owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(k.as_buffer()) // 8 for k in rows["keys"]])
-    toxic, ids = rows["toxic"].to_numpy() == 1, rows["doc_id"].to_pylist()
+    toxic, ids = rows["toxic"].to_numpy(), rows["doc_id"].to_pylist()
     del rows
     terms = np.unique(keys)
     n_docs, doc_counts = document_counts(texts.select("text"), terms) if len(terms) else (0, np.zeros(0, np.int64))
-    return ExampleIndex(keys, counts, owner, toxic, ids, terms, n_docs, doc_counts)
+    index = ExampleIndex(keys, counts, owner, toxic, ids, terms, n_docs, doc_counts)
+    if len(terms):
+        index.curve = _calibrate(index, texts)
+    return index
+
+
+def _calibrate(index: ExampleIndex, texts: DataFrame) -> tuple[float, float]:
+    """The curve from the votes of all other examples to the label, over up to ``MAX_CALIBRATION`` examples."""
+    spark, some = texts.sparkSession, range(0, len(index.ids), -(-len(index.ids) // MAX_CALIBRATION))
+    shared, toxic = spark.sparkContext.broadcast(index), {index.ids[i]: index.toxic[i] for i in some}
+    wanted = F.broadcast(spark.createDataFrame([(i,) for i in toxic], texts.select("doc_id").schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            ids = batch["doc_id"].to_pylist()
+            votes = [v for v, _ in shared.value.scores(batch["text"].to_pylist(), own=ids)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(votes, pa.float64())], ["doc_id", "votes"])
+
+    schema = texts.select("doc_id", F.lit(0.0).alias("votes")).schema
+    found = texts.join(wanted, "doc_id").mapInArrow(run, schema).orderBy("doc_id", "votes").toArrow()
+    shared.unpersist()
+    return fit_curve(found["votes"].to_numpy(), np.array([toxic[i] for i in found["doc_id"].to_pylist()], float))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
@@ -214,7 +325,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     ``labels`` holds the ids to learn from. Only the text of a document enters its score, with
     all its words. A text without a word, empty and null ones too, scores the share of toxic
-    examples among such texts. Without labels every score is 0. Repeated rows are scored each for itself.
+    examples among such texts. Without labels every score is 0. Repeated rows are scored each for
+    itself. Where equal texts have different labels, all of them vote. Scores are calibrated: of
+    texts that score 0.7, about 70% are labelled toxic.
     """
     index = docs.sparkSession.sparkContext.broadcast(build_index(docs, labels, id_col, text_col, label_col))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
