@@ -41,16 +41,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 _noted: ContextVar[list[str] | None] = ContextVar("saved_tables", default=None)
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new path in the shared scratch folder, noted for ``delete_saved``."""
+    path = scratch_path(spark, name)
+    if _noted.get() is not None:
+        _noted.get().append(path)
+    return path
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared scratch folder and read back.
 
     Later steps read the files instead of computing the rows again, also after an executor is
     lost, and Spark knows the table's true size when it chooses a join.
     """
-    path = scratch_path(df.sparkSession, name)
+    path = scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
-    if _noted.get() is not None:
-        _noted.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
