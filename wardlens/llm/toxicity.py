@@ -9,6 +9,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,9 @@ MAX_CALIBRATION = 4_000
 #: Examples that share the maxima of the frequent words.
 BLOCK = 4
 #: The most frequent words are kept as a full table of weights with block maxima, all others as lists of the examples that have them.
-FULL_COLUMNS = 256
+FULL_COLUMNS = 512
 #: Texts whose neighbours are searched together.
-TEXTS_AT_ONCE = 16
+TEXTS_AT_ONCE = 32
 #: ``evidence`` at which a word weighs twice its usual weight; the extra weight grows with its cube,
 #: so that a few telling words count in a long text.
 DOUBLE_WEIGHT = 2.0
@@ -136,7 +137,7 @@ class ExampleIndex:
         #: Share of toxic examples among those with words, and among those without.
         self.usual = float((self.toxic[~empty].sum() + 0.5) / ((~empty).sum() + 1))
         self.without_words = float((self.toxic[empty].sum() + 0.5) / (empty.sum() + 1)) if empty.any() else 0.0
-        #: Slope and offset that turn the votes' log odds into those of the labels, see ``calibrated``.
+        #: Slope and offset that turn the votes' log odds into those of the labels, see ``calibrate``.
         self.curve = (1.0, 0.0)
         #: For how many examples the frequent words were read, of how many.
         self.read = [0, 0]
@@ -158,8 +159,11 @@ class ExampleIndex:
         starts = self.starts[at]
         lengths = self.starts[np.minimum(at + 1, len(self.terms))] - starts
         ends = np.cumsum(lengths)
-        taken = np.arange(lengths.sum()) + np.repeat(starts - ends + lengths, lengths)
-        return np.bincount(self.owners[taken], self.values[taken] * np.repeat(vector, lengths), len(self.toxic))
+        taken = np.repeat((starts - ends + lengths).astype(np.int32), lengths)
+        taken += np.arange(len(taken), dtype=np.int32)
+        values = self.values.take(taken)
+        values *= np.repeat(vector.astype(np.float32), lengths)
+        return np.bincount(self.owners.take(taken), values, len(self.toxic)).astype(np.float32)
 
     def nearest(self, texts: list[Counter[str]]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text with words, (examples, cosines) of the nearest examples, nearest first; ties go to the first example.
@@ -176,7 +180,8 @@ class ExampleIndex:
             ours, sums = frequent[some], np.stack([self._from_lists(*listed[i]) for i in some])
             exact = lambda n, rows: np.round(sums[n][rows] + self.table[rows] @ ours[n], 6)
             # Rounding in single precision must not hide a neighbour.
-            most = sums + np.repeat(ours.astype(np.float32) @ self.maxima.T, BLOCK, 1)[:, : sums.shape[1]] + 1e-5
+            most = np.repeat(ours.astype(np.float32) @ self.maxima.T + np.float32(1e-5), BLOCK, 1)[:, : sums.shape[1]]
+            most += sums
             k, n_rows = self.neighbours, sums.shape[1]
             rows = np.arange(n_rows)
             if n_rows > 2 * k:
@@ -295,16 +300,18 @@ def build_index(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     del rows
     terms = np.unique(keys)
     n_docs, doc_counts = document_counts(texts.select("text"), terms) if len(terms) else (0, np.zeros(0, np.int64))
-    index = ExampleIndex(keys, counts, owner, toxic, ids, terms, n_docs, doc_counts)
-    if len(terms):
-        index.curve = _calibrate(index, texts)
-    return index
+    return ExampleIndex(keys, counts, owner, toxic, ids, terms, n_docs, doc_counts)
 
 
-def _calibrate(index: ExampleIndex, texts: DataFrame) -> tuple[float, float]:
-    """The curve from the votes of all other examples to the label, over up to ``MAX_CALIBRATION`` examples."""
-    spark, some = texts.sparkSession, range(0, len(index.ids), -(-len(index.ids) // MAX_CALIBRATION))
-    shared, toxic = spark.sparkContext.broadcast(index), {index.ids[i]: index.toxic[i] for i in some}
+def calibrate(shared: Broadcast[ExampleIndex], texts: DataFrame) -> tuple[float, float]:
+    """The curve from the votes of all other examples to the label, over up to ``MAX_CALIBRATION`` examples.
+
+    ``texts`` has the examples among its (doc_id, text).
+    """
+    index, spark = shared.value, texts.sparkSession
+    if not len(index.terms):
+        return index.curve
+    toxic = {index.ids[i]: index.toxic[i] for i in range(0, len(index.ids), -(-len(index.ids) // MAX_CALIBRATION))}
     wanted = F.broadcast(spark.createDataFrame([(i,) for i in toxic], texts.select("doc_id").schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,7 +322,6 @@ def _calibrate(index: ExampleIndex, texts: DataFrame) -> tuple[float, float]:
 
     schema = texts.select("doc_id", F.lit(0.0).alias("votes")).schema
     found = texts.join(wanted, "doc_id").mapInArrow(run, schema).orderBy("doc_id", "votes").toArrow()
-    shared.unpersist()
     return fit_curve(found["votes"].to_numpy(), np.array([toxic[i] for i in found["doc_id"].to_pylist()], float))
 
 
@@ -331,12 +337,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     index = docs.sparkSession.sparkContext.broadcast(build_index(docs, labels, id_col, text_col, label_col))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    curve = calibrate(index, rows)
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, score double, predicted int, evidence array<struct<doc_id:{kind},toxic:int,cosine:double>>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = index.value
-        for batch in small_batches(batches):
+        examples.curve = curve
+        for batch in small_batches(batches, 1000):
             scores, nearest = zip(*examples.scores(batch["text"].to_pylist())) if len(batch) else ((), ())
             near = pa.list_(pa.struct([("doc_id", batch["doc_id"].type), ("toxic", pa.int32()), ("cosine", pa.float64())]))
             predicted = pa.array([int(s >= 0.5) for s in scores], pa.int32())
