@@ -20,15 +20,15 @@ WORD = re.compile(r"\w+")
 #: Labelled texts that become examples, chosen by a hash of their id; bounds the index.
 MAX_EXAMPLES = 20_000
 #: Distinct words of all examples together; each takes about 40 bytes on the driver while the index is built.
-MAX_EXAMPLE_WORDS = 5_000_000
+MAX_EXAMPLE_WORDS = 3_000_000
 #: Examples whose votes set the curve from votes to probabilities.
 MAX_CALIBRATION = 4_000
 #: Examples that share the maxima of the frequent words.
 BLOCK = 4
 #: The most frequent words are kept as a full table of weights with block maxima, all others as lists of the examples that have them.
-FULL_COLUMNS = 512
+FULL_COLUMNS = 256
 #: Texts whose neighbours are searched together.
-TEXTS_AT_ONCE = 32
+TEXTS_AT_ONCE = 16
 #: ``evidence`` at which a word weighs twice its usual weight; the extra weight grows with its cube,
 #: so that a few telling words count in a long text.
 DOUBLE_WEIGHT = 2.0
