@@ -1,5 +1,6 @@
 """CSV loads: the inferred-type load gives back the values that were written."""
 
+from bisect import bisect, bisect_left
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 from wardlens import jobs
 from wardlens.operators import cleaning, reports
 from wardlens.plans import runs
-from wardlens.schema import read_csv_lines
-from wardlens.schema import ENCOUNTER_SCHEMA
+from wardlens.schema import ENCOUNTER_SCHEMA, read_csv_lines, read_encounters
 from wardlens.session import scratch_path
 from wardlens.sources import files
 
@@ -73,3 +73,24 @@ def test_cleaning_run_saves_its_reports(spark, sf0001):
     saved = sorted(map(tuple, result.reports["department_rates"].collect()), key=repr)
     assert saved == sorted(map(tuple, reports.ranked_rates(result.table).collect()), key=repr)
     assert spark.catalog.tableExists("wardlens_cleaning_test.encounters_payer_summary")
+
+
+def test_importance_export_file(spark, sf001):
+    exported = jobs.importance_export(spark, sf001)
+    lines = [r[0] for r in spark.read.text(exported.inputFiles()).collect()]
+    known = {r["feature"]: r["importance"] for r in jobs.feature_importances(spark, sf001).collect()}
+    assert lines[0] == "feature,importance" and len(lines) == 16
+    values = [float(line.rpartition(",")[2]) for line in lines[1:]]
+    assert values == sorted(known.values(), reverse=True)[:15]
+
+
+def test_approximate_statistics_stay_within_their_rank_error(spark, sf001):
+    rows = read_encounters(spark, sf001)
+    bills = sorted(r[0] for r in rows.where("billing_amount IS NOT NULL").select("billing_amount").collect())
+    found = jobs.approx_cost_quantile(spark, sf001).first()
+    assert abs(bisect(bills, found["value"]) / len(bills) - 0.75) < 0.001
+    approximate = {r["department"]: r for r in jobs.approx_department_median(spark, sf001).collect()}
+    for name in ("Cardiology", "Oncology"):
+        values = sorted(r[0] for r in rows.where(F.col("department") == name).where("bmi IS NOT NULL").select(F.col("bmi").cast("double")).collect())
+        found = approximate[name]["bmi_median"]
+        assert bisect_left(values, found) / len(values) - 0.002 <= 0.5 <= bisect(values, found) / len(values) + 0.002

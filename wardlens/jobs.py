@@ -20,17 +20,21 @@ from wardlens.functions.bands import flag_above, flag_at_least
 from wardlens.functions.bands import month_label as _month_label
 from wardlens.functions.scoring import logistic_score as _logistic_score
 from wardlens.functions.scoring import risk_tier
-from wardlens.operators import cleaning, metrics, profiling, reports, sampling, visits
+from wardlens.operators import cleaning, drift, metrics, profiling, reports, sampling, visits
 from wardlens.operators.layout import partitions_for_all_cores, spread
 from wardlens.operators.selection import exact_quantile
+from wardlens.operators.standardise import match_texts as _match_texts
+from wardlens.operators.standardise import standardise
 from wardlens.plans import explain, runs
 from wardlens.plans import model as mdl
 from wardlens.schema import (
+    CATEGORICAL_INPUTS,
     DECLARED_SCHEMA,
     ENCOUNTER_COLUMNS,
     ENCOUNTER_SCHEMA,
     KEY,
     LABEL,
+    NUMERIC_INPUTS,
     RISK_TIERS,
     distinct_encounters,
     read_csv_lines,
@@ -331,6 +335,20 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.impute_group_median(read_encounters(spark, data_dir))
 
 
+def standardised_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters without delivered copies, with spelling variants brought to the known values.
+
+    The cleaned table is written, and beside it (``<path>_unmatched``) the texts that match no known
+    value, with their column and number of rows.
+    """
+    df, path = distinct_encounters(read_encounters(spark, data_dir)), scratch_path(spark, "standardised")
+    found = _match_texts(df).persist()
+    found.where("standard IS NULL").select("column", "text", "rows").orderBy("column", F.desc("rows"), "text").coalesce(1).write.parquet(f"{path}_unmatched")
+    standardise(df, found).write.parquet(path)
+    found.unpersist()
+    return spark.read.parquet(path)
+
+
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking a row rule; valid and rejected rows are written once, split by status."""
     checked = cleaning.validate(read_encounters(spark, data_dir))
@@ -503,6 +521,12 @@ def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether pending encounters still look like those the forest learned from, input by input."""
+    known, pending = (distinct_encounters(t.select(KEY, *CATEGORICAL_INPUTS, *NUMERIC_INPUTS)) for t in (read_encounters(spark, data_dir), read_pending(spark, data_dir)))
+    return drift.input_drift(known, pending, CATEGORICAL_INPUTS, NUMERIC_INPUTS)
+
+
 def risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every input raised or lowered each pending encounter's forest score."""
     run, pending = trained_run(spark, data_dir), read_pending(spark, data_dir)
