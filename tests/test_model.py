@@ -152,3 +152,12 @@ def test_explanations_add_up_to_the_scores(spark, sf001):
     scores = jobs.pending_risk_scores(spark, sf001).select("encounter_id", "predicted_readmit_risk").distinct()
     assert sums.count() == scores.count()
     assert scores.join(sums.withColumnRenamed("predicted_readmit_risk", "s"), "encounter_id").where("abs(s - predicted_readmit_risk) > 1e-9").isEmpty()
+
+
+def test_boosted_trees_beside_the_forest(spark, sf001):
+    found = {r["model"]: r for r in jobs.model_comparison(spark, sf001).collect()}
+    forest, boosted = found["forest"], found["boosted"]
+    assert (forest["test_rows"], forest["test_positives"]) == (boosted["test_rows"], boosted["test_positives"])
+    assert all(0.69 <= r["roc_auc"] <= 0.79 for r in found.values()) and abs(forest["roc_auc"] - boosted["roc_auc"]) < 0.03
+    assert abs(boosted["mean_score"] - boosted["test_positives"] / boosted["test_rows"]) < 0.03
+    assert boosted["brier_score"] < forest["brier_score"]

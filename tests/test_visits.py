@@ -66,3 +66,23 @@ def test_visits_of_both_tables(spark):
     second = spark.createDataFrame([(2, "c"), (3, "d")], "encounter_id long, patient_id string")
     assert sorted(map(tuple, visits.all_visits(first, second, ["patient_id"]).collect())) == [(1, "a"), (2, None), (3, "d")]
     assert visits.observed_readmissions(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_followup_trial(spark):
+    """Patients share an arm, arms add up, and shares stay within chance; repeats and layout change nothing."""
+    draw = random.Random(5)
+    rows = [(i, draw.choice([None, "P000000000", f"P{i % 3000}", f"P{i % 3000}"]), i % 3 > 0) for i in range(9000)]
+    table = spark.createDataFrame([(i, p, int(y)) for i, p, y in rows], "encounter_id long, patient_id string, readmitted_30d int")
+    report, arms = visits.followup_trial(table)
+    found = {r["arm"]: r for r in report.collect()}
+    patients = len({p for _, p, _ in rows} - {None, "P000000000"}) + sum(p in (None, "P000000000") for _, p, _ in rows)
+    total = lambda c: sum(r[c] for r in found.values())
+    assert (total("patients"), total("encounters"), total("readmissions")) == (patients, 9000, 6000)
+    assert abs(found["call"]["patients"] - patients / 2) < 2 * patients**0.5 + 1
+    assert found["control"]["simulated_readmissions"] == found["control"]["readmissions"]
+    r = found["call"]["readmissions"]
+    assert abs(found["call"]["simulated_readmissions"] - 0.8 * r) < 1.6 * r**0.5 + 1
+    assert arms.groupBy("person").agg({"arm": "min"}).count() == arms.select("person", "arm").distinct().count() == patients
+    assert sorted(map(tuple, visits.followup_trial(table.repartition(5))[0].collect())) == sorted(map(tuple, found.values()))
+    empty = visits.followup_trial(table.limit(0))[0].collect()
+    assert sorted(map(tuple, empty)) == [("call", 0, 0, 0, 0, None), ("control", 0, 0, 0, 0, None)]

@@ -243,6 +243,14 @@ def followup_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.followup_savings(_flagged_pending(spark, data_dir), visits.observed_readmissions(seen, ["billing_amount"]))
 
 
+def followup_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A simulated trial of follow-up calls to high-risk patients; every encounter's arm is written."""
+    df = read_encounters(spark, data_dir).where(F.col(LABEL).isNotNull() & (_logistic_score() > F.lit(0.66)))
+    report, arms = visits.followup_trial(distinct_encounters(df.select(KEY, "patient_id", LABEL)))
+    arms.write.parquet(scratch_path(spark, "followup_trial_arms"))
+    return report
+
+
 # Fixed logistic score --------------------------------------------------------------------------
 
 
@@ -467,6 +475,15 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.test_scores(trained_run(spark, data_dir))
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest and boosted trees on the same held-out encounters; the boosted model is saved."""
+    run = trained_run(spark, data_dir)
+    boosted = mdl.fit_boosted_model(run.split, run.model)
+    boosted.save(scratch_path(spark, "boosted_model"))
+    tested = [runs.test_scores(run, model).withColumn("model", F.lit(name)) for name, model in (("forest", run.model), ("boosted", boosted))]
+    return metrics.compare_scores(tested)
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named impurity importances of every model input, highest first."""
     return trained_run(spark, data_dir).model.importances(spark)

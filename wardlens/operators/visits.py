@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import attach_group_stats
-from wardlens.schema import KEY, UNIDENTIFIED_PATIENT
+from wardlens.schema import KEY, LABEL, UNIDENTIFIED_PATIENT
 
 #: A patient who is admitted again within this many days of discharge has come back.
 RETURN_DAYS = 30
@@ -126,3 +126,27 @@ def followup_savings(flagged: DataFrame, observed: DataFrame) -> DataFrame:
         "department", "flagged", F.coalesce("returns", F.lit(0)).alias("returns"), "avg_return_bill",
         (F.col("flagged") * F.col("avg_return_bill")).alias("estimated_savings"),
     )
+
+
+def followup_trial(flagged: DataFrame, prevented: float = 0.2, seed: int = 42, label: str = LABEL) -> tuple[DataFrame, DataFrame]:
+    """(report, arms) of a simulated trial of follow-up calls among ``flagged`` encounters with a known outcome.
+
+    A hash of the seed and the patient puts each patient into the arm ``call`` or ``control``, so all
+    encounters of a patient share it; every unidentified encounter counts as a patient of its own. A
+    readmission in ``call`` is prevented with probability ``prevented``. ``arms`` has one row per
+    encounter. The report has one row per arm, also for an empty one.
+    """
+    chance = lambda name, *columns: F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(name), *columns), 11) / float(1 << 53)
+    person = F.when(identified(), F.concat(F.lit("patient "), "patient_id")).otherwise(F.concat(F.lit("encounter "), F.col(KEY).cast("string")))
+    arms = flagged.select(KEY, person.alias("person"), label).withColumn("arm", F.when(chance("arm", F.col("person")) < 0.5, "call").otherwise("control"))
+    stays = (F.col(label) == 1) & ((F.col("arm") == "control") | (chance("effect", F.col(KEY)) >= prevented))
+    arms = arms.withColumn("still_readmitted", stays.cast("int"))
+    per_person = arms.groupBy("arm", "person").agg(F.count("*").alias("n"), F.sum(label).alias("returned"), F.sum("still_readmitted").alias("left"))
+    sums = per_person.groupBy("arm").agg(F.count("*").alias("patients"), *[F.sum(c).alias(c) for c in ("n", "returned", "left")])
+    both = flagged.sparkSession.createDataFrame([("call",), ("control",)], "arm string").join(sums, "arm", "left")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    report = both.select(
+        "arm", count("patients").alias("patients"), count("n").alias("encounters"), count("returned").alias("readmissions"),
+        count("left").alias("simulated_readmissions"), (F.col("left") * 100.0 / F.col("n")).alias("simulated_rate_pct"),
+    )
+    return report, arms

@@ -100,10 +100,10 @@ def train_risk_model(
     return TrainedRun(model, df, features, split, spark.read.parquet(medians_path), model_path, partitions)
 
 
-def test_scores(run: TrainedRun) -> DataFrame:
-    """Forest score and predicted class of each test encounter of the split."""
+def test_scores(run: TrainedRun, model: ReadmissionModel | None = None) -> DataFrame:
+    """Score and predicted class of each test encounter of the split, by the run's forest or another ``model``."""
     test = run.split.where(F.col("is_test"))
-    scored = run.model.score(test, "score", partitions=run.partitions)
+    scored = (model or run.model).score(test, "score", partitions=run.partitions)
     return add_predictions(scored).select(KEY, LABEL, "score", "predicted")
 
 
