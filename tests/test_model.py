@@ -103,6 +103,14 @@ def test_rare_levels_survive_a_small_sample(spark, sf001):
     ]
 
 
+def test_fit_keeps_the_node_of_every_row(spark, sf001):
+    split = stratified_split(runs.engineered_features(read_encounters(spark, sf001)), seed=5)
+    model = mdl.fit_readmission_model(split, params={"numTrees": 3, "maxDepth": 4})
+    walked = mdl.fit_readmission_model(split, params={"numTrees": 3, "maxDepth": 4, "cacheNodeIds": False})
+    assert model.forest.getOrDefault("cacheNodeIds")
+    assert model.forest.toDebugString.split("\n")[1:] == walked.forest.toDebugString.split("\n")[1:]
+
+
 def test_scoring_does_not_shuffle(spark, sf001):
     split = stratified_split(runs.engineered_features(read_encounters(spark, sf001)), seed=5)
     model = mdl.fit_readmission_model(split, params={"numTrees": 2, "maxDepth": 2})
