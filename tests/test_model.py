@@ -4,6 +4,7 @@ from functools import cache
 from itertools import permutations
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from wardlens import jobs
@@ -111,6 +112,17 @@ def test_fit_keeps_the_node_of_every_row(spark, sf001):
     assert model.forest.toDebugString.split("\n")[1:] == walked.forest.toDebugString.split("\n")[1:]
 
 
+def test_scores_are_the_pipelines_probabilities(spark, sf001):
+    """Batches of rows go down the trees together, with the very result of Spark's own walk."""
+    encounters = read_encounters(spark, sf001)
+    model = mdl.fit_readmission_model(stratified_split(encounters, seed=5), params={"numTrees": 5, "maxDepth": 6})
+    scored = model.score(encounters, "s", keep=["features"])
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+    both = model.forest.transform(scored).select("s", vector_to_array("probability")[1].alias("p"))
+    assert both.count() == encounters.count() and both.where("s IS NULL OR s <> p").isEmpty()
+    assert model.score(encounters.limit(0)).isEmpty()
+
+
 def test_scoring_does_not_shuffle(spark, sf001):
     split = stratified_split(runs.engineered_features(read_encounters(spark, sf001)), seed=5)
     model = mdl.fit_readmission_model(split, params={"numTrees": 2, "maxDepth": 2})
