@@ -164,6 +164,15 @@ def test_explanations_are_shapley_values(spark, sf001):
         assert abs(explainer.base + contributions.sum() - row["s"]) < 1e-9 and abs(explainer.base - score(frozenset())) < 1e-12
 
 
+def test_explained_rows_share_the_work_per_tree(spark, sf001):
+    split = stratified_split(read_encounters(spark, sf001), seed=5)
+    model = mdl.fit_readmission_model(split, params={"numTrees": 2, "maxDepth": 4})
+    slots = np.array([r[0].toArray() for r in model.score(split.limit(1200), keep=["features"]).select("features").collect()])
+    explainer = explain.load_explainer(model, split)
+    apart = np.concatenate([explainer.explain(slots[at : at + 100]) for at in range(0, len(slots), 100)])
+    assert explain.ROWS_AT_ONCE > explain.ROWS_ADDED and np.array_equal(explainer.explain(slots), apart)
+
+
 def test_explanations_add_up_to_the_scores(spark, sf001):
     rows = jobs.risk_explanations(spark, sf001)
     assert rows.columns == ["encounter_id", "input", "contribution", "base_risk", "predicted_readmit_risk"]
