@@ -94,3 +94,10 @@ def test_approximate_statistics_stay_within_their_rank_error(spark, sf001):
         values = sorted(r[0] for r in rows.where(F.col("department") == name).where("bmi IS NOT NULL").select(F.col("bmi").cast("double")).collect())
         found = approximate[name]["bmi_median"]
         assert bisect_left(values, found) / len(values) - 0.002 <= 0.5 <= bisect(values, found) / len(values) + 0.002
+
+
+def test_csv_files_stay_small(spark):
+    path = files.write_csv(spark.range(250).coalesce(1), scratch_path(spark, "small-files"), rows_per_file=100)
+    back = files.read_csv(spark, path, spark.range(1).schema)
+    assert len(back.inputFiles()) == 3
+    assert sorted(r[0] for r in back.collect()) == list(range(250))
