@@ -101,3 +101,10 @@ def test_csv_files_stay_small(spark):
     back = files.read_csv(spark, path, spark.range(1).schema)
     assert len(back.inputFiles()) == 3
     assert sorted(r[0] for r in back.collect()) == list(range(250))
+
+
+def test_cleaning_run_caches_no_lines(spark, sf0001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: kept.append(df.columns) or df)
+    assert not jobs.sql_cleaning_run(spark, sf0001).isEmpty()
+    assert not [columns for columns in kept if "line" in columns]

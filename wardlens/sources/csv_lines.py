@@ -149,6 +149,11 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return load_status(convert_fields(parse_lines(lines)))
 
 
+def line_results(status: DataFrame) -> DataFrame:
+    """What ``loaded_rows`` and ``quarantined_lines`` need of ``typed_lines``, without the split fields."""
+    return status.select("file_name", "line_no", "line", "reason", "loaded", *DECLARED_COLUMNS)
+
+
 def loaded_rows(status: DataFrame) -> DataFrame:
     """The loaded lines of ``typed_lines``: file name, line number and the 17 typed columns."""
     return status.where(F.col("loaded")).select("file_name", "line_no", *DECLARED_COLUMNS)
