@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlens.functions.scoring import logistic_score, risk_tier
 from wardlens.operators import reports
 from wardlens.schema import KEY, LABEL
-from wardlens.sources.csv_lines import loaded_rows, quarantined_lines, typed_lines
+from wardlens.sources.csv_lines import line_results, loaded_rows, quarantined_lines, typed_lines
 
 
 def arrival_stream(
@@ -111,7 +111,7 @@ def ingest_csv_lines(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        status = typed_lines(batch).persist()
+        status = line_results(typed_lines(batch)).persist()
         loaded_rows(status).write.mode("overwrite").parquet(f"{typed_path}/batch_id={batch_id}")
         quarantined_lines(status).write.mode("overwrite").parquet(
             f"{quarantine_path}/batch_id={batch_id}"
