@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from wardlens.operators import visits
+from wardlens.schema import read_encounters, read_pending
 
 SCHEMA = "encounter_id long, patient_id string, admit_date date, discharge_date date, billing_amount decimal(10,2)"
 DAY = timedelta(days=1)
@@ -86,3 +87,9 @@ def test_followup_trial(spark):
     assert sorted(map(tuple, visits.followup_trial(table.repartition(5))[0].collect())) == sorted(map(tuple, found.values()))
     empty = visits.followup_trial(table.limit(0))[0].collect()
     assert sorted(map(tuple, empty)) == [("call", 0, 0, 0, 0, None), ("control", 0, 0, 0, 0, None)]
+
+
+def test_visits_are_dealt_out_before_copies_are_sorted(spark, sf001):
+    found = visits.all_visits(read_encounters(spark, sf001), read_pending(spark, sf001), ["patient_id"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan[plan.index("partial_min") :]

@@ -18,9 +18,13 @@ def all_visits(encounters: DataFrame, pending: DataFrame, columns: Sequence[str]
     """``columns`` of every visit of both tables, one row per encounter number.
 
     A number in both tables counts as in ``encounters``.
+
+    Choosing among copies sorts rows in each task, before the shuffle and after it. So the rows are
+    first dealt out, which keeps a task's share small however many rows a file's part holds.
     """
     sources = [t.select(KEY, F.struct(F.lit(n).alias("source"), *columns).alias("visit")) for n, t in enumerate([encounters, pending])]
-    visits = sources[0].unionByName(sources[1]).groupBy(KEY).agg(F.min("visit").alias("visit"))
+    rows = sources[0].unionByName(sources[1]).withColumn("row", F.monotonically_increasing_id()).repartition("row")
+    visits = rows.groupBy(KEY).agg(F.min("visit").alias("visit"))
     return visits.select(KEY, *[F.col("visit")[c].alias(c) for c in columns])
 
 
