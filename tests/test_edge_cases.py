@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from wardlens.functions import age_band, age_bins, logistic_score, month_label, rate_pct, risk_tier
 from wardlens.functions.bands import flag_above, flag_at_least
-from wardlens.operators import cleaning, metrics, profiling, reports, sampling
+from wardlens.operators import cleaning, metrics, profiling, reports, sampling, selection
 from wardlens.operators.selection import exact_quantile, values_at_ranks
 from wardlens.plans import model as mdl
 from wardlens.schema import ENCOUNTER_SCHEMA
@@ -131,6 +131,13 @@ def test_values_at_ranks_match_sorting(spark, seed):
         assert equal == present.count(value)
 
 
+def test_neighbouring_ranks_are_counted_once(spark, monkeypatch):
+    asked, counts = [], selection._bucket_counts
+    monkeypatch.setattr(selection, "_bucket_counts", lambda data, ranges: asked.append(len(ranges)) or counts(data, ranges))
+    assert exact_quantile(spark.range(1000), "id", 0.75) == Decimal("749.25")
+    assert asked == [1]
+
+
 def test_medians_and_mean_imputation(spark):
     df = encounters(spark, [
         {"department": "Cardiology", "bmi": Decimal("20.1"), "satisfaction_score": Decimal("8.0")},
