@@ -3,6 +3,8 @@
 import pytest
 
 from wardlens import jobs
+from wardlens.operators import sampling
+from wardlens.schema import read_encounters
 from wardlens.sqlfiles import reference_sql_names
 
 # Jobs that write files when called; their plans are those of a plain read-back.
@@ -28,6 +30,12 @@ def test_report_scan_reads_only_its_columns(spark, sf0001, capsys):
     assert "ReadSchema: struct<department:string,readmitted_30d:tinyint>" in plan
 
 
+def test_split_is_read_by_column(spark, sf0001, capsys):
+    split = sampling.stratified_split(read_encounters(spark, sf0001))
+    plan = plan_of(split.groupBy("readmitted_30d").count(), capsys)
+    assert "ReadSchema: struct<readmitted_30d:tinyint>" in plan
+
+
 def test_costliest_limits_before_shuffle(spark, sf0001, capsys):
     plan = plan_of(jobs.costliest(spark, sf0001), capsys)
     assert plan.count("WindowGroupLimit") >= 2
