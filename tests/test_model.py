@@ -123,6 +123,16 @@ def test_scores_are_the_pipelines_probabilities(spark, sf001):
     assert model.score(encounters.limit(0)).isEmpty()
 
 
+def test_scoring_does_without_sparks_own_model(spark, sf001):
+    """Making Spark's model of a forest takes seconds; it is loaded only when asked for."""
+    encounters = read_encounters(spark, sf001)
+    fitted = mdl.fit_readmission_model(stratified_split(encounters, seed=5), params={"numTrees": 5, "maxDepth": 6})
+    loaded = mdl.ReadmissionModel.load(fitted.save(scratch_path(spark, "model")))
+    for model in (fitted, loaded):
+        assert model.score(encounters.limit(10)).count() == 10 and model._forest is None
+    assert loaded.forest.toDebugString == fitted.forest.toDebugString
+
+
 def test_scoring_does_not_shuffle(spark, sf001):
     split = stratified_split(runs.engineered_features(read_encounters(spark, sf001)), seed=5)
     model = mdl.fit_readmission_model(split, params={"numTrees": 2, "maxDepth": 2})
