@@ -133,6 +133,13 @@ def test_scoring_does_without_sparks_own_model(spark, sf001):
     assert loaded.forest.toDebugString == fitted.forest.toDebugString
 
 
+def test_importances_are_those_of_sparks_model(spark, sf001):
+    model = mdl.fit_readmission_model(stratified_split(read_encounters(spark, sf001), seed=5), params={"numTrees": 5, "maxDepth": 6})
+    found = {r["feature"]: r["importance"] for r in model.importances(spark).collect()}
+    assert model._forest is None
+    assert np.allclose([found[f] for f in model.features], model.forest.featureImportances.toArray(), atol=1e-9)
+
+
 def test_scoring_does_not_shuffle(spark, sf001):
     split = stratified_split(runs.engineered_features(read_encounters(spark, sf001)), seed=5)
     model = mdl.fit_readmission_model(split, params={"numTrees": 2, "maxDepth": 2})
