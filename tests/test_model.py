@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from wardlens import jobs
+from wardlens.operators import profiling
 from wardlens.operators.sampling import stratified_split
 from wardlens.plans import explain
 from wardlens.plans import model as mdl
@@ -140,6 +141,13 @@ def test_importances_are_those_of_sparks_model(spark, sf001):
     assert np.allclose([found[f] for f in model.features], model.forest.featureImportances.toArray(), atol=1e-9)
 
 
+def test_known_medians_give_the_same_features(spark, sf001):
+    encounters = read_encounters(spark, sf001)
+    known = runs.engineered_features(encounters, medians=profiling.group_medians(encounters), partitions=3)
+    plain = runs.engineered_features(encounters)
+    assert known.schema == plain.schema and known.exceptAll(plain).isEmpty() and plain.exceptAll(known).isEmpty()
+
+
 def test_scoring_does_not_shuffle(spark, sf001):
     split = stratified_split(runs.engineered_features(read_encounters(spark, sf001)), seed=5)
     model = mdl.fit_readmission_model(split, params={"numTrees": 2, "maxDepth": 2})
